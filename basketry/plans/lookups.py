@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.operators import affinity as A
 from basketry.operators import baskets as B
 from basketry.operators import recommend as R
+from basketry.plans.affinity import _SCORES
+from basketry.plans.baskets import _PURCHASES
+from basketry.plans.recovery import PARTNERS_FROM_LOG_SQL
 from basketry.plans.common import (
     LATEST_PROFILE_SQL,
     lookup_requests,
@@ -90,6 +93,33 @@ UNION ALL
 SELECT r.request_id, t.rank, t.user_id, t.score, NULL
 FROM requests r JOIN top_holders t ON r.product_id = t.product_id WHERE r.k = 'interested_users'
 """
+CATALOG_BOUGHT_TOGETHER_SQL = _PURCHASES + PARTNERS_FROM_LOG_SQL + """
+SELECT p.product_id, p.rank, p.other_product, p.count
+FROM partners p WHERE p.product_id IN (SELECT product_id FROM product_catalog)
+"""
+CATALOG_INTERESTED_USERS_SQL = _SCORES + """
+SELECT * FROM (
+  SELECT product_id,
+         (row_number() OVER (PARTITION BY product_id ORDER BY score DESC, user_id))::INTEGER AS rank,
+         user_id, score
+  FROM top5 WHERE product_id IN (SELECT product_id FROM product_catalog))
+WHERE rank <= 5
+"""
+STORED_PROFILE_DRIFT_SQL = _SCORES + """,
+fresh AS (SELECT user_id, list(DISTINCT product_id) AS f FROM top5 GROUP BY user_id),
+""" + LATEST_PROFILE_SQL + """,
+stored AS (
+  SELECT user_id, list_distinct(list_transform(
+    list_filter(top_products, lambda e: e.product_id IS NOT NULL), lambda e: e.product_id)) AS s
+  FROM latest),
+diff AS (
+  SELECT user_id,
+         list_sort(list_filter(s, lambda x: NOT list_contains(f, x))) AS stored_only,
+         list_sort(list_filter(f, lambda x: NOT list_contains(s, x))) AS fresh_only
+  FROM stored JOIN fresh USING (user_id))
+SELECT user_id, stored_only, fresh_only FROM diff
+WHERE len(stored_only) > 0 OR len(fresh_only) > 0
+"""
 
 
 def stored_partners(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:

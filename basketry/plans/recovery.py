@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from basketry.operators import baskets as B
 from basketry.operators import recommend as R
 from basketry.operators import recovery as V
+from basketry.plans.baskets import _PURCHASES
 from basketry.plans.common import LATEST_PROFILE_SQL, LOG_SQL, shop_log, stored_profiles
 
-_ABANDONED = LOG_SQL + """,
+_ABANDONED_PARTS = """
 carts AS (
   SELECT session_id, user_id, product_id FROM log
   WHERE event_type = 'cart' AND session_id IS NOT NULL AND user_id IS NOT NULL
@@ -31,6 +32,7 @@ campaign AS (
            AS campaign_flag
   FROM unique_ab u LEFT JOIN held h ON u.user_id = h.user_id AND u.product_id = h.product_id)
 """
+_ABANDONED = LOG_SQL + "," + _ABANDONED_PARTS
 
 CART_EVENTS_SQL = _ABANDONED + "SELECT * FROM carts"
 PURCHASE_SESSIONS_SQL = _ABANDONED + "SELECT * FROM purchase_sessions"
@@ -74,6 +76,22 @@ FROM campaign c JOIN (
   ON c.user_id = u.user_id
 """
 
+# Top partners per product from the log's own pair counts.
+PARTNERS_FROM_LOG_SQL = """,
+pair_counts AS (SELECT product_1, product_2, count(*)::BIGINT AS count FROM pairs GROUP BY ALL),
+directed AS (
+  SELECT product_1 AS product_id, product_2 AS other_product, count FROM pair_counts
+  UNION ALL SELECT product_2, product_1, count FROM pair_counts),
+partners AS (
+  SELECT * FROM (
+    SELECT *, (row_number() OVER (PARTITION BY product_id ORDER BY count DESC, other_product))::INTEGER AS rank
+    FROM directed) WHERE rank <= 5)
+"""
+ABANDONED_CART_CROSS_SELL_SQL = _PURCHASES + "," + _ABANDONED_PARTS + PARTNERS_FROM_LOG_SQL + """
+SELECT u.user_id, u.product_id, p.rank, p.other_product, p.count
+FROM unique_ab u JOIN partners p ON u.product_id = p.product_id
+"""
+
 
 def campaign_rows(log: DataFrame, profiles: DataFrame) -> DataFrame:
     """Distinct abandoned (user, product) flagged against current profiles."""
