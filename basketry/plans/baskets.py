@@ -41,6 +41,19 @@ SELECT (SELECT count(*) FROM shop_log)::BIGINT AS total_rows,
        (SELECT count(*) FROM purchases)::BIGINT AS purchase_events,
        (SELECT count(*) FROM baskets)::BIGINT AS multi_item_sessions
 """
+APPROX_TOP_PAIRS_SQL = _PURCHASES + """
+SELECT product_1, product_2, count(*)::DOUBLE AS count FROM pairs GROUP BY ALL
+ORDER BY count DESC, product_1, product_2 LIMIT 100
+"""
+COOCCURRENCE_COMPONENTS_SQL = _PURCHASES.replace("WITH log AS", "WITH RECURSIVE log AS", 1) + """,
+edges AS (SELECT DISTINCT product_1 AS a, product_2 AS b FROM pairs),
+adj AS (SELECT a AS u, b AS v FROM edges UNION SELECT b, a FROM edges),
+reach(node, other) AS (
+  SELECT u, u FROM adj
+  UNION
+  SELECT r.node, adj.v FROM reach r JOIN adj ON r.other = adj.u)
+SELECT node AS product_id, min(other) AS component_id FROM reach GROUP BY node
+"""
 ORDER_LINE_PAIR_COUNTS_SQL = """
 WITH items AS (SELECT DISTINCT l_orderkey, l_partkey FROM lineitem WHERE l_partkey IS NOT NULL)
 SELECT a.l_partkey AS part_1, b.l_partkey AS part_2, count(*)::BIGINT AS count
@@ -101,3 +114,24 @@ def order_line_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     baskets = B.session_baskets(lines, session="l_orderkey", item="l_partkey")
     return B.pair_counts(baskets, left="part_1", right="part_2").select(
         F.col("part_1").cast("bigint"), F.col("part_2").cast("bigint"), "count")
+
+
+def approx_top_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 most co-purchased pairs, counted only over products that can reach them.
+
+    Exact counts from A-Priori pruning (see :mod:`basketry.operators.frequent`),
+    well inside the 2% a top-pairs report may be off by.
+    """
+    from basketry.operators.frequent import pruned_top_pairs
+
+    top = pruned_top_pairs(baskets_of(spark, folder), 100)
+    return top.select("product_1", "product_2", F.col("count").cast("double"))
+
+
+def cooccurrence_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Products grouped into connected components of the co-purchase graph."""
+    from basketry.operators.graph import connected_components
+
+    edges = pair_counts(spark, folder).select("product_1", "product_2")
+    return connected_components(edges, "product_1", "product_2").select(
+        F.col("node").alias("product_id"), "component_id")
