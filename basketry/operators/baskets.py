@@ -10,11 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Baskets larger than this are spread over tasks before their pairs are
-# generated, so one huge basket does not expand inside a single task.
-LARGE_BASKET = 256
-
-
 def purchase_events(log: DataFrame) -> DataFrame:
     """Purchase rows that name a product: ``session_id, product_id``.
 
@@ -46,14 +41,15 @@ def product_frequency(baskets: DataFrame) -> DataFrame:
     return basket_items(baskets).groupBy("product_id").agg(F.count(F.lit(1)).alias("count"))
 
 
-def product_pairs(baskets: DataFrame, large_basket: int = LARGE_BASKET,
-                  left: str = "product_1", right: str = "product_2") -> DataFrame:
+def product_pairs(baskets: DataFrame, left: str = "product_1",
+                  right: str = "product_2") -> DataFrame:
     """Every unordered pair of distinct products per basket, smaller id first.
 
     The NULL-session basket gives no pairs. Pairs are generated inside the
-    sorted basket without a self-join: each position is paired with the items
-    after it. Positions of baskets above ``large_basket`` items are hashed
-    over tasks first, so a huge basket's quadratic expansion is shared.
+    sorted basket without a self-join: each position is paired with the
+    items after it. The positions are hashed over tasks before they expand,
+    so a huge basket's quadratic expansion is shared by many tasks instead
+    of landing on the one that built the basket.
     """
     anchors = (baskets.where(F.col("session_id").isNotNull())
                .select("session_id", "products",
@@ -61,11 +57,8 @@ def product_pairs(baskets: DataFrame, large_basket: int = LARGE_BASKET,
                .where(F.col("pos") < F.size("products") - 1)
                .select("session_id", "pos", left,
                        F.slice("products", F.col("pos") + 2,
-                               F.size("products") - F.col("pos") - 1).alias("partners"),
-                       (F.size("products") > large_basket).alias("large")))
-    spread = anchors.where(F.col("large")).repartition("session_id", "pos")
-    local = anchors.where(~F.col("large"))
-    return (local.unionByName(spread)
+                               F.size("products") - F.col("pos") - 1).alias("partners")))
+    return (anchors.repartition("session_id", "pos")
             .select(left, F.explode("partners").alias(right)))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import baskets as B
-from basketry.plans.common import LOG_SQL, shop_log
+from basketry.plans.common import LOG_SQL, PURCHASES, shop_log
 from basketry.sources.tables import load
 
 _PURCHASES = LOG_SQL + """,
@@ -63,12 +63,12 @@ GROUP BY ALL
 
 
 def baskets_of(spark: SparkSession, folder: str) -> DataFrame:
-    return B.session_baskets(B.purchase_events(shop_log(spark, folder)))
+    return B.session_baskets(B.purchase_events(shop_log(spark, folder, *PURCHASES)))
 
 
 def purchase_events(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases that name a product, with their (possibly NULL) session."""
-    return B.purchase_events(shop_log(spark, folder))
+    return B.purchase_events(shop_log(spark, folder, *PURCHASES))
 
 
 def session_baskets(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,16 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.sources.event_log import event_log_from
 from basketry.sources.profiles import latest_profiles
 from basketry.sources.tables import load
 
 
-def shop_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The event log of the folder, bound by column name."""
-    return event_log_from(load(spark, folder, "shop_log"))
+# Event types and required columns per family of queries. A query that only
+# looks at these rows reads only them: the conditions are on the stored
+# columns, so Parquet applies them while scanning.
+PURCHASES = (("purchase",), ("product_id",))
+SCORED = (("view", "cart", "purchase"), ("user_id", "product_id"))
+CARTS_AND_PURCHASES = (("cart", "purchase"), ("session_id",))
+
+
+def shop_log(spark: SparkSession, folder: str, event_types: Sequence[str] | None = None,
+             required: Sequence[str] = ()) -> DataFrame:
+    """The event log of the folder, bound by column name.
+
+    ``event_types`` and ``required`` keep only rows of those exact types and
+    with those columns non-empty; operators that ignore every other row give
+    the same result on the smaller scan.
+    """
+    raw = load(spark, folder, "shop_log")
+    if event_types:
+        raw = raw.where(F.col("event_type").isin(list(event_types)))
+    for column in required:
+        raw = raw.where(F.col(column).isNotNull() & (F.col(column) != ""))
+    return event_log_from(raw)
 
 
 def profile_docs(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,8 @@ from basketry.plans.affinity import _SCORES
 from basketry.plans.baskets import _PURCHASES
 from basketry.plans.recovery import PARTNERS_FROM_LOG_SQL
 from basketry.plans.common import (
+    PURCHASES,
+    SCORED,
     LATEST_PROFILE_SQL,
     lookup_requests,
     pair_rows,
@@ -162,19 +164,19 @@ def recommendation_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Top partners of every catalog product, from the log's pair counts."""
-    log = shop_log(spark, folder)
+    log = shop_log(spark, folder, *PURCHASES)
     partners = B.top_partners(B.pair_counts(B.session_baskets(B.purchase_events(log))), 5)
     return R.catalog_partners(product_catalog(spark, folder), partners)
 
 
 def catalog_interested_users(spark: SparkSession, folder: str) -> DataFrame:
     """For every catalog product, up to five users ranking it in their top five."""
-    log = shop_log(spark, folder)
+    log = shop_log(spark, folder, *SCORED)
     top = A.top_products_per_user(A.affinity_scores(A.valid_events(A.weight_events(log))), 5)
     return R.catalog_top_holders(product_catalog(spark, folder), top, 5)
 
 
 def stored_profile_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Users whose stored top products differ from the fresh ones built from the log."""
-    fresh = A.profiles_from_log(shop_log(spark, folder))
+    fresh = A.profiles_from_log(shop_log(spark, folder, *SCORED))
     return R.profile_drift(stored_profiles(spark, folder), fresh)

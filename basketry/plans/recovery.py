@@ -9,7 +9,13 @@ from basketry.operators import baskets as B
 from basketry.operators import recommend as R
 from basketry.operators import recovery as V
 from basketry.plans.baskets import _PURCHASES
-from basketry.plans.common import LATEST_PROFILE_SQL, LOG_SQL, shop_log, stored_profiles
+from basketry.plans.common import (
+    CARTS_AND_PURCHASES,
+    LATEST_PROFILE_SQL,
+    LOG_SQL,
+    shop_log,
+    stored_profiles,
+)
 
 _ABANDONED_PARTS = """
 carts AS (
@@ -99,27 +105,27 @@ def campaign_rows(log: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def campaign_of(spark: SparkSession, folder: str) -> DataFrame:
-    return campaign_rows(shop_log(spark, folder), stored_profiles(spark, folder))
+    return campaign_rows(shop_log(spark, folder, *CARTS_AND_PURCHASES), stored_profiles(spark, folder))
 
 
 def cart_events(spark: SparkSession, folder: str) -> DataFrame:
     """Add-to-cart events with session, user and product known."""
-    return V.cart_events(shop_log(spark, folder))
+    return V.cart_events(shop_log(spark, folder, ("cart",), ("session_id", "user_id", "product_id")))
 
 
 def purchase_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions with any purchase."""
-    return V.purchase_sessions(shop_log(spark, folder))
+    return V.purchase_sessions(shop_log(spark, folder, ("purchase",), ("session_id",)))
 
 
 def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
     """Cart events of sessions without any purchase."""
-    return V.abandoned_carts(shop_log(spark, folder))
+    return V.abandoned_carts(shop_log(spark, folder, *CARTS_AND_PURCHASES))
 
 
 def unique_abandonments(spark: SparkSession, folder: str) -> DataFrame:
     """Abandoned carts collapsed to one row per user and product."""
-    return V.unique_abandonments(V.abandoned_carts(shop_log(spark, folder)))
+    return V.unique_abandonments(V.abandoned_carts(shop_log(spark, folder, *CARTS_AND_PURCHASES)))
 
 
 def abandonment_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,12 +156,12 @@ def campaign_summary(spark: SparkSession, folder: str) -> DataFrame:
 def top_abandoned_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 products abandoned by the most distinct users."""
     return V.top_abandoned_products(
-        V.unique_abandonments(V.abandoned_carts(shop_log(spark, folder))), 20)
+        V.unique_abandonments(V.abandoned_carts(shop_log(spark, folder, *CARTS_AND_PURCHASES))), 20)
 
 
 def abandoned_cart_cross_sell(spark: SparkSession, folder: str) -> DataFrame:
     """Each abandoned (user, product) with the five products most bought with it."""
-    log = shop_log(spark, folder)
+    log = shop_log(spark, folder, *CARTS_AND_PURCHASES)
     partners = B.top_partners(B.pair_counts(B.session_baskets(B.purchase_events(log))), 5)
     return V.abandoned_cart_cross_sell(V.unique_abandonments(V.abandoned_carts(log)), partners)
 
@@ -165,7 +171,7 @@ def approx_unique_abandonments(spark: SparkSession, folder: str) -> DataFrame:
 
     Counts straight from the abandoned events: no shuffle for a distinct.
     """
-    abandoned = V.abandoned_carts(shop_log(spark, folder))
+    abandoned = V.abandoned_carts(shop_log(spark, folder, *CARTS_AND_PURCHASES))
     return abandoned.agg(F.approx_count_distinct(F.struct("user_id", "product_id"), 0.005)
                          .cast("double").alias("abandonments"))
 

@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 from basketry.operators import affinity as A
 from basketry.operators import baskets as B
 from basketry.plans.common import (
+    CARTS_AND_PURCHASES,
+    PURCHASES,
+    SCORED,
     LATEST_PROFILE_SQL,
     pair_rows,
     profile_docs,
@@ -117,21 +120,21 @@ def duplicate_pair_rows(spark: SparkSession, folder: str) -> DataFrame:
 def export_profiles_json_array(spark: SparkSession, folder: str) -> DataFrame:
     """Write every profile as JSON array files and read all objects back."""
     out = work_folder(spark, "profiles-json-array")
-    sinks.write_json_array(A.profiles_from_log(shop_log(spark, folder)), out)
+    sinks.write_json_array(A.profiles_from_log(shop_log(spark, folder, *SCORED)), out)
     return sinks.read_json_array(spark, out, PROFILE_SCHEMA)
 
 
 def export_profiles_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write every profile as CSV with a JSON list cell and read it back as text."""
     out = work_folder(spark, "profiles-csv")
-    sinks.write_profiles_csv(A.profiles_from_log(shop_log(spark, folder)), out)
+    sinks.write_profiles_csv(A.profiles_from_log(shop_log(spark, folder, *SCORED)), out)
     return sinks.read_csv(spark, out, "user_id string, top_products string")
 
 
 def write_campaign_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Write one CSV list per campaign flag and read the lists back."""
     out = work_folder(spark, "campaign-segments")
-    campaign = campaign_rows(shop_log(spark, folder), stored_profiles(spark, folder))
+    campaign = campaign_rows(shop_log(spark, folder, *CARTS_AND_PURCHASES), stored_profiles(spark, folder))
     sinks.write_campaign_segments(campaign, out)
     return sinks.read_campaign_segments(spark, out)
 
@@ -145,14 +148,14 @@ def _rows_written(spark: SparkSession, rows: list[tuple[str, int]] | int) -> Dat
 def publish_user_profiles(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Replace the stored profile table with every profile built from the log."""
     target = target or work_folder(spark, "store") + "/user_profiles"
-    profiles = A.profiles_from_log(shop_log(spark, folder))
+    profiles = A.profiles_from_log(shop_log(spark, folder, *SCORED))
     return _rows_written(spark, sinks.publish_table(profiles, target, ["user_id"], "user_profiles"))
 
 
 def publish_cooccurrence(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Replace the stored co-occurrence table with every pair count from the log."""
     target = target or work_folder(spark, "store") + "/cooccurrence"
-    counts = B.pair_counts(B.session_baskets(B.purchase_events(shop_log(spark, folder))))
+    counts = B.pair_counts(B.session_baskets(B.purchase_events(shop_log(spark, folder, *PURCHASES))))
     pairs = counts.select(F.col("product_1").alias("item_a"), F.col("product_2").alias("item_b"),
                           "count")
     return _rows_written(spark, sinks.publish_table(pairs, target, ["item_a", "item_b"],

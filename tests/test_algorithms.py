@@ -62,7 +62,7 @@ def test_pairs_equal_self_join(spark):
     joined = (a.join(b, (F.col("a.session_id") == F.col("b.session_id"))
                      & (F.col("a.product_id") < F.col("b.product_id")))
               .select(F.col("a.product_id").alias("product_1"), F.col("b.product_id").alias("product_2")))
-    pairs = B.product_pairs(baskets, large_basket=2)
+    pairs = B.product_pairs(baskets)
     assert sorted(map(tuple, pairs.collect())) == sorted(map(tuple, joined.collect()))
     sizes = [len(r["products"]) for r in baskets.where(F.col("session_id").isNotNull()).collect()]
     counts = B.pair_counts(baskets).agg(F.sum("count")).first()[0]
@@ -129,5 +129,5 @@ def test_recommendations_recover_held_out_products(spark):
 def test_pairs_of_a_basket_are_all_pairs(spark):
     items = sorted(f"p{i:02d}" for i in range(12))
     df = spark.createDataFrame([("s", items)], "session_id string, products array<string>")
-    pairs = sorted(map(tuple, B.product_pairs(df, large_basket=4).collect()))
+    pairs = sorted(map(tuple, B.product_pairs(df).collect()))
     assert pairs == sorted(combinations(items, 2))
