@@ -78,7 +78,10 @@ def run_market_basket(spark: SparkSession, log: DataFrame, out: str,
         sinks.write_json_lines(top_products, f"{out}/top_products_json", files=1)
         top = B.top_pairs(B.pair_counts(baskets), top_pair_count)
         sinks.write_csv(top, f"{out}/top_pairs_csv", files=1)
-        sinks.write_json_array(top, f"{out}/top_pairs_json", files=1)
+        written = sinks.read_csv(spark, f"{out}/top_pairs_csv", PAIR_SCHEMA)
+        sinks.write_top_list_json_array(
+            written, f"{out}/top_pairs_json",
+            [-F.col("count"), F.col("product_1"), F.col("product_2")])
         sinks.write_summary(B.basket_stats(core), f"{out}/stats")
     return sinks.read_csv(spark, f"{out}/top_pairs_csv", PAIR_SCHEMA)
 

@@ -9,12 +9,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketry.sources.profiles import PROFILE_SCHEMA
-
 
 def _csv_writer(df: DataFrame):
     # Keep leading and trailing spaces in ids: Spark trims them on write by default.
@@ -87,6 +85,19 @@ def write_json_array(df: DataFrame, path: str, files: int | None = None,
     framed.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
 
 
+def write_top_list_json_array(top: DataFrame, path: str, order: Sequence[Column]) -> None:
+    """A top-N table (a bounded list) as one JSON array file, built on the JVM.
+
+    Only for inputs whose size is bounded by a limit: the rows are gathered
+    into one array in one task, sorted by the ``order`` expressions.
+    """
+    keyed = top.select(F.struct(*order).alias("_k"),
+                       F.struct(*[F.col(c) for c in top.columns]).alias("_v"))
+    text = keyed.agg(F.sort_array(F.collect_list(F.struct("_k", "_v"))).alias("rows")).select(
+        F.to_json(F.transform("rows", lambda r: r["_v"])).alias("value"))
+    text.coalesce(1).write.mode("overwrite").text(path)
+
+
 def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read every object of JSON array files written by :func:`write_json_array`."""
     return (spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST")
@@ -161,10 +172,3 @@ def publish_table(df: DataFrame, path: str, keys: Sequence[str], what: str) -> i
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     observed.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
     return int(obs.get["rows"])
-
-
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-PROFILE_READ_SCHEMA = PROFILE_SCHEMA
