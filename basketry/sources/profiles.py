@@ -25,6 +25,7 @@ PROFILE_SCHEMA = PROFILE_OBJECT_TYPE
 
 _FAIL_FAST = {"mode": "FAILFAST"}
 _BLANK_LINE = r"^\s*$"
+_ARRAY_START = r"^\s*\["
 
 
 def empty_product_list() -> Column:
@@ -50,9 +51,9 @@ def read_profile_exports(lines: DataFrame) -> DataFrame:
     """
     text = lines.where(~F.regexp_like(F.col("line"), F.lit(_BLANK_LINE)))
     layout = (text.groupBy("export_file")
-              .agg(F.min_by(F.ltrim(F.col("line")), F.col("line_no")).alias("first_line"))
+              .agg(F.min_by(F.col("line"), F.col("line_no")).alias("first_line"))
               .select("export_file",
-                      F.col("first_line").startswith("[").alias("is_array")))
+                      F.regexp_like(F.col("first_line"), F.lit(_ARRAY_START)).alias("is_array")))
     tagged = text.join(layout, "export_file")
 
     from_lines = (tagged.where(~F.col("is_array"))

@@ -65,7 +65,7 @@ def _lines(spark, files):
 
 
 # Made-up profile export files in both layouts.
-ARRAY_FILE = """[
+ARRAY_FILE = """\t[
   {
     "user_id": "u1",
     "top_products": [
@@ -170,3 +170,14 @@ def test_publish_refuses_repeated_keys_and_keeps_table(spark, tmp_path):
     with pytest.raises(DuplicateKeyError):
         publish_table(bad, target, ["user_id"], "t")
     assert sorted(r["user_id"] for r in spark.read.parquet(target).collect()) == ["u1", "u2"]
+
+
+def test_lazy_key_guard_fails_on_repeats(spark):
+    from basketry.sources import unique_on
+
+    pairs = spark.createDataFrame([("A", "B", 1), ("A", "B", 2), ("A", "C", 3)],
+                                  "item_a string, item_b string, count long")
+    with pytest.raises(Exception, match="repeated pair key"):
+        unique_on(pairs, ["item_a", "item_b"], "pair").collect()
+    fine = unique_on(pairs.where("count != 2"), ["item_a", "item_b"], "pair")
+    assert sorted(map(tuple, fine.collect())) == [("A", "B", 1), ("A", "C", 3)]
