@@ -6,14 +6,20 @@ parallel and nothing passes through the driver.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Python workers get this module's functions by value, so they run even where
+# the package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 def _csv_writer(df: DataFrame):
     # Keep leading and trailing spaces in ids: Spark trims them on write by default.
     return (df.write.mode("overwrite")

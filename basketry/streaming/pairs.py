@@ -10,10 +10,12 @@ pair table is their sum, which equals counting the complete baskets.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from itertools import combinations
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -27,6 +29,10 @@ from basketry.streaming.common import (
     write_batch,
 )
 
+# Python workers get this module's functions by value, so they run even where
+# the package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PAIR_SCHEMA = "product_1 string, product_2 string"
 STATE_SCHEMA = "products array<string>"
 DELTA_SCHEMA = "product_1 string, product_2 string, delta bigint"

@@ -12,9 +12,11 @@ against the stored profiles.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -28,6 +30,10 @@ from basketry.streaming.common import (
     write_batch,
 )
 
+# Python workers get this module's functions by value, so they run even where
+# the package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OUT_SCHEMA = "user_id string, product_id string, delta int"
 STATE_SCHEMA = "purchased boolean, users array<string>, products array<string>"
 DELTA_SCHEMA = "user_id string, product_id string, delta bigint"
