@@ -29,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.words import WordReader, Words, mix64, slices
@@ -90,6 +90,10 @@ def _ids(column: pa.Array) -> np.ndarray:
     return pa.compute.fill_null(column.cast(pa.int64()), NO_ID).to_numpy(zero_copy_only=False)
 
 
+def _place(id_col: str) -> Column:
+    return F.coalesce(F.col(id_col).cast("long"), F.lit(int(NO_ID))).alias("doc")
+
+
 def _word_docs(words: Words) -> np.ndarray:
     return np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
 
@@ -118,16 +122,16 @@ def _anchors(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _compressed(docs: DataFrame) -> DataFrame:
-    """``doc, held``: texts as they travel to the places found in them."""
+    """Texts as ``held``, the form in which they travel to the places found in them."""
     def press(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             held = [None if t is None else codec.compress(t) for t in
                     batch["text"].cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(_ids(batch["doc_id"])),
-                                              pa.array(held, pa.binary())], ["doc", "held"])
+            yield batch.drop_columns(["text"]).append_column("held", pa.array(held, pa.binary()))
 
-    return docs.mapInArrow(press, "doc long, held binary")
+    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"]
+    return docs.mapInArrow(press, ", ".join([*kept, "held binary"]))
 
 
 def _texts(held: pa.Array) -> pa.Array:
@@ -141,7 +145,7 @@ def _suffixes(marked: DataFrame, width: int, groups: int) -> DataFrame:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, codec = WordReader(), zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            batch = batch.set_column(1, "text", _texts(batch["held"]))
+            batch = batch.append_column("text", _texts(batch["held"]))
             for part in slices(batch, limit=BATCH_BYTES):
                 words = reader.read(part["text"])
                 marks = part["marks"].flatten()
@@ -243,7 +247,7 @@ def repeated_spans(docs: DataFrame, width: int = 20, frequent: int = FREQUENT) -
               .select("anchor", (F.col("n") > frequent).alias("frequent")))
     marks = (anchors.join(shared, "anchor").groupBy("doc")
              .agg(F.collect_list(F.struct("begin", "windows", "anchor", "frequent")).alias("marks")))
-    marked = _compressed(docs).join(marks, "doc")
+    marked = _compressed(docs.select(_place("doc_id"), "text")).join(marks, "doc")
     return (_suffixes(marked, width, groups).groupBy("group")
             .applyInArrow(lambda group: _subtree_repeats(group, width), "doc long, begin int, end int")
             .groupBy("doc").agg(F.collect_set(F.struct("begin", "end")).alias("spans")))
@@ -259,13 +263,15 @@ def remove_repeats(docs: DataFrame, width: int = 20, frequent: int = FREQUENT,
     spans = repeated_spans(kept, width, frequent)
     added = {text_col, "n_words", "n_removed"}
     others = [c for c in docs.columns if c not in added]
-    packed = docs.select(F.struct(*[docs[c] for c in others]).alias("row"),
-                         F.coalesce(F.col(id_col).cast("long"), F.lit(int(NO_ID))).alias("doc"), docs[text_col].alias("text"))
-    joined = packed.join(spans, "doc", "left").select("row", "text", "spans")
+    packed = _compressed(docs.select(F.struct(*[docs[c] for c in others]).alias("row"),
+                                     _place(id_col), docs[text_col].alias("text")))
+    joined = packed.join(spans, "doc", "left").select("row", "held", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader()
-        for part in (s for batch in batches for s in slices(batch)):
+        for part in (
+                s for batch in batches
+                for s in slices(batch.append_column("text", _texts(batch["held"])))):
             words = reader.read(part["text"])
             texts = part["text"].to_pylist()
             count = np.diff(words.first)
