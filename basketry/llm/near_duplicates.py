@@ -8,7 +8,7 @@ Jaccard similarity reaches the threshold, and components follow links.
 
 Documents with equal sets form one class, represented by its smallest id, so
 groups of copies never expand into pairs. In a bucket every class is first
-compared with the bucket's smallest id only; pairs within the bucket that are
+compared with the bucket's centre only; pairs within the bucket that are
 still in different components afterwards are compared too, so no pair that a
 band proposes is left undecided.
 
@@ -32,6 +32,7 @@ from basketry.llm.words import WordReader, mix64, slices
 from basketry.operators.graph import connected_components
 
 UNIVERSE_BITS = 20
+BLOCK_DOCS = 2000
 
 
 def shingle_sets(texts: pa.Array, reader: WordReader, width: int) -> Iterator[np.ndarray]:
@@ -124,6 +125,50 @@ def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             .mapInArrow(compare, f"a {kind}, b {kind}"))
 
 
+def _links_around_centres(side: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of one centre that lie in different components.
+
+    Large groups are dealt over blocks, and a task compares two blocks: it counts
+    common shingles through lists of the documents that hold each, and gives out
+    links only.
+    """
+    split = (side.groupBy("centre").agg(F.count("*").alias("held"), F.min("component_id").alias("low"),
+                                        F.max("component_id").alias("high")).where("low < high")
+             .select("centre", F.ceil(F.col("held") / BLOCK_DOCS).cast("int").alias("blocks")))
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    dealt = (side.join(split, "centre").withColumn("block", block)
+             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+             .withColumn("x", F.least("block", "other")).withColumn("y", F.greatest("block", "other"))
+             .join(sets, "doc_id").select("centre", "x", "y", "block", "doc_id", "component_id", "shingles"))
+    kind = side.schema["doc_id"].dataType.simpleString()
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, component = group["doc_id"].to_numpy(), group["component_id"].to_numpy()
+        block, x, y = (group[name].to_numpy() for name in ("block", "x", "y"))
+        held = [np.frombuffer(s, dtype=np.uint64) for s in group["shingles"].to_pylist()]
+        size = np.array([len(s) for s in held])
+        _, shingle = np.unique(np.concatenate(held), return_inverse=True)
+        holders = np.repeat(np.arange(len(held)), size)[np.argsort(shingle, kind="stable")]
+        ends = np.cumsum(np.bincount(shingle))
+        begins = np.append(0, ends[:-1])
+        a, b = [], []
+        largest = np.bincount(np.unique(component, return_inverse=True)[1]).argmax()
+        main = component == np.unique(component)[largest]
+        for doc, mine in enumerate(np.split(shingle, np.cumsum(size)[:-1])):
+            if main[doc]:  # met from the other side
+                continue
+            both = np.bincount(np.concatenate([holders[begins[s]:ends[s]] for s in mine]),
+                               minlength=len(held))
+            linked = ((100 * both >= percent * (size + size[doc] - both)) & (component != component[doc])
+                      & ((x == y) | (block != block[doc])))
+            a += [ids[doc]] * int(linked.sum())
+            b += ids[linked].tolist()
+        return pa.table({"a": pa.array(a, group.schema.field("doc_id").type),
+                         "b": pa.array(b, group.schema.field("doc_id").type)})
+
+    return dealt.groupBy("centre", "x", "y").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                               width: int = 5, percent: int = 80, lower: bool = True,
                               bands: int = 40, rows: int = 6) -> DataFrame:
@@ -140,33 +185,28 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         F.min_by(F.struct("doc_id", "n_shingles", "bands"), "doc_id").alias("first"))
     classes = classes.where("first is not null").select("first.*")
     bucket = Window.partitionBy("key")
-    buckets = staged(
-        classes.select("doc_id", "n_shingles", F.explode("bands").alias("key"))
-        .withColumn("centre", F.min("doc_id").over(bucket))
-        .withColumn("last", F.max("doc_id").over(bucket))
-        .where("centre < last").drop("last"), "buckets")
+    buckets = staged(classes.select("doc_id", "n_shingles", F.explode("bands").alias("key"))
+                     .withColumn("held", F.count("*").over(bucket)).where("held > 1"), "buckets")
+    # The original of many edited copies meets more documents than they do: it
+    # makes the best centre, as all of them are linked to it.
+    meets = buckets.groupBy("doc_id").agg(F.sum("held").alias("meets"))
+    lead = F.max(F.struct("meets", F.struct("doc_id").alias("at"))).over(bucket)
+    buckets = staged(buckets.join(meets, "doc_id").withColumn("centre", lead["at"]["doc_id"])
+                     .select("doc_id", "n_shingles", "key", "centre"), "centred-buckets")
     met = buckets.select("doc_id").distinct()
     sets = staged(_full_sets(docs.join(met, "doc_id", "left_semi"), width, lower)
                   .dropDuplicates(["doc_id"]), "shingle-sets")
 
-    stars = buckets.where("doc_id > centre").select(
-        F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
+    stars = buckets.where("doc_id <> centre").select(
+        F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b")).distinct()
     links = staged(verified_links(stars, sets, percent), "star-links")
     found = staged(connected_components(links, "a", "b"), "star-components")
 
-    # Pairs of a bucket beside its centre, unless they are connected already.
-    side = buckets.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component_id", F.coalesce("component_id", "doc_id"))
-    split = side.groupBy("key").agg(F.min("component_id").alias("low"),
-                                    F.max("component_id").alias("high")).where("low < high")
-    side = side.where("doc_id > centre").join(split.select("key"), "key", "left_semi")
-    x, y = side.alias("x"), side.alias("y")
-    rest = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-                   & (F.col("x.component_id") != F.col("y.component_id"))
-                   & (100 * F.least("x.n_shingles", "y.n_shingles")
-                      >= percent * F.greatest("x.n_shingles", "y.n_shingles")))
-            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
-    more = staged(verified_links(rest, sets, percent), "side-links")
+    # What shares a centre but is not connected yet is compared with each other.
+    side = (buckets.where("doc_id <> centre").select("centre", "doc_id").distinct()
+            .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .withColumn("component_id", F.coalesce("component_id", "doc_id")))
+    more = staged(_links_around_centres(side, sets, percent), "side-links")
     if not more.isEmpty():
         found = connected_components(links.unionByName(more), "a", "b")
 
