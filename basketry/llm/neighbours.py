@@ -116,7 +116,7 @@ def build_graph(vectors: np.ndarray, degree: int = 24, beam: int = 48, relax: fl
         held = np.hstack([edges[ends], more])
         size = (held >= 0).sum(axis=1)
         held = np.take_along_axis(held, np.argsort(held < 0, axis=1, kind="stable"), axis=1)
-        held, full = held[:, :max(size.max(), places)], size > places
+        held, full = held[:, :max(size.max(initial=0), places)], size > places
         edges[ends] = held[:, :places]
         for some in np.array_split(np.flatnonzero(full), full.sum() // batch + 1):
             edges[ends[some], degree:] = -1

@@ -160,7 +160,8 @@ def best_fit(lengths: np.ndarray, capacity: np.ndarray, weights: np.ndarray,
     ``capacity`` and ``weights`` are (tokens, documents, attention cost). Of the
     open sequences that fit, ``rule`` "norm" takes the one with the least
     weighted norm of what would stay free, "dot" the one whose free capacity
-    has the largest weighted product with the piece's demand.
+    has the largest weighted product with the piece's demand. A piece that alone exceeds
+    a capacity gets a sequence of its own.
     """
     sequence = np.zeros(len(lengths), dtype=np.int64)
     offset = np.zeros(len(lengths), dtype=np.int64)
