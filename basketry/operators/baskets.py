@@ -80,12 +80,13 @@ def top_pairs(counts: DataFrame, n: int = 100) -> DataFrame:
 
 def both_directions(pairs: DataFrame, a: str, b: str, count: str = "count") -> DataFrame:
     """An undirected pair table as ``product_id, other_product, count`` in both directions."""
-    return pairs.select(
-        F.inline(F.array(
-            F.struct(F.col(a).alias("product_id"), F.col(b).alias("other_product"),
-                     F.col(count).alias("count")),
-            F.struct(F.col(b).alias("product_id"), F.col(a).alias("other_product"),
-                     F.col(count).alias("count")))))
+    there = F.struct(F.col(a).alias("product_id"), F.col(b).alias("other_product"),
+                     F.col(count).alias("count"))
+    back = F.struct(F.col(b).alias("product_id"), F.col(a).alias("other_product"),
+                    F.col(count).alias("count"))
+    # A pair of a product with itself has one direction only.
+    return pairs.select(F.inline(F.when(F.col(a) == F.col(b), F.array(there))
+                                 .otherwise(F.array(there, back))))
 
 
 def top_partners(pairs: DataFrame, k: int = 5, a: str = "product_1", b: str = "product_2") -> DataFrame:

@@ -22,7 +22,7 @@ from basketry.plans.common import shop_log, stored_profiles
 from basketry.session import work_folder
 from basketry.sources import sinks
 from basketry.sources.profiles import PROFILE_SCHEMA
-from basketry.sources.store_layout import StoreLayout
+from basketry.sources.store_layout import StoredTables
 
 from basketry.plans.affinity import USER_PROFILES_SQL, _SCORES
 from basketry.plans.baskets import PAIR_COUNTS_SQL
@@ -135,17 +135,16 @@ def run_clickstream_refresh(spark: SparkSession, log: DataFrame, out: str) -> Da
     the freshly published profiles. Rerunning on the same log rewrites the
     same tables.
     """
-    layout = StoreLayout(f"{out}/store")
+    stored = StoredTables(spark, f"{out}/store")
     core = log.select("session_id", "user_id", "product_id", "event_type")
     with persisted(core):
         run_market_basket(spark, core, f"{out}/basket")
         baskets = B.session_baskets(B.purchase_events(core))
         pairs = B.pair_counts(baskets).select(F.col("product_1").alias("item_a"),
                                               F.col("product_2").alias("item_b"), "count")
-        sinks.publish_table(pairs, layout.cooccurrence, ["item_a", "item_b"], "cooccurrence")
         profiles = run_user_affinity(spark, core, f"{out}/affinity")
-        sinks.publish_table(profiles, layout.user_profiles, ["user_id"], "user_profiles")
-        fresh = spark.read.schema(PROFILE_SCHEMA).parquet(layout.user_profiles)
+        stored.publish({"cooccurrence": pairs, "user_profiles": profiles})
+        fresh = stored.read("user_profiles")
         return run_cart_recovery(spark, core, fresh, f"{out}/recovery")
 
 

@@ -29,6 +29,7 @@ from basketry.plans.baskets import PAIR_COUNTS_SQL
 from basketry.plans.recovery import CART_RECOVERY_JOB_SQL, campaign_rows
 from basketry.session import work_folder
 from basketry.sources import sinks
+from basketry.sources.store_layout import StoredTables
 from basketry.sources.event_log import event_log_from
 from basketry.sources.pairs import read_pair_export as parse_pair_export
 from basketry.sources.profiles import (
@@ -145,52 +146,25 @@ def _rows_written(spark: SparkSession, rows: list[tuple[str, int]] | int) -> Dat
     return spark.createDataFrame(rows, "collection string, rows_written bigint")
 
 
-def publish_user_profiles(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def publish_user_profiles(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Replace the stored profile table with every profile built from the log."""
-    target = target or work_folder(spark, "store") + "/user_profiles"
     profiles = A.profiles_from_log(shop_log(spark, folder, *SCORED))
-    return _rows_written(spark, sinks.publish_table(profiles, target, ["user_id"], "user_profiles"))
+    rows = StoredTables(spark, store).publish({"user_profiles": profiles})
+    return _rows_written(spark, rows["user_profiles"])
 
 
-def publish_cooccurrence(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def publish_cooccurrence(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Replace the stored co-occurrence table with every pair count from the log."""
-    target = target or work_folder(spark, "store") + "/cooccurrence"
     counts = B.pair_counts(B.session_baskets(B.purchase_events(shop_log(spark, folder, *PURCHASES))))
     pairs = counts.select(F.col("product_1").alias("item_a"), F.col("product_2").alias("item_b"),
                           "count")
-    return _rows_written(spark, sinks.publish_table(pairs, target, ["item_a", "item_b"],
-                                                    "cooccurrence"))
-
-
-def load_profile_store(spark: SparkSession, profiles: DataFrame, pairs: DataFrame,
-                       store: str) -> DataFrame:
-    """Check both keys, then replace ``store/user_profiles`` and ``store/cooccurrence``.
-
-    Both checks run before either table is touched, so a repeated key in
-    either input leaves both stored tables as they were.
-    """
-    profiles = profiles.select("user_id", "top_products")
-    pairs = pairs.select("item_a", "item_b", "count")
-    for df, keys, what in ((profiles, ["user_id"], "user_profiles"),
-                           (pairs, ["item_a", "item_b"], "cooccurrence")):
-        if not sinks.duplicate_keys(df, keys).isEmpty():
-            raise sinks.DuplicateKeyError(f"refusing to load {what}: repeated {', '.join(keys)}")
-    written = [
-        ("user_profiles", sinks.publish_table(profiles, f"{store}/user_profiles", ["user_id"],
-                                              "user_profiles")),
-        ("cooccurrence", sinks.publish_table(pairs, f"{store}/cooccurrence", ["item_a", "item_b"],
-                                             "cooccurrence")),
-    ]
-    return _rows_written(spark, written)
+    rows = StoredTables(spark, store).publish({"cooccurrence": pairs})
+    return _rows_written(spark, rows["cooccurrence"])
 
 
 def profile_store_load_job(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Parse the export files and replace the stored profile and pair tables."""
-    store = store or work_folder(spark, "store")
-    profiles = parse_profile_exports(profile_lines(spark, folder))
-    pairs = parse_pair_export(pair_rows(spark, folder))
-    return load_profile_store(spark, profiles, pairs, store)
-
-
-EXPORT_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()),
-                              T.StructField("top_products", T.StringType())])
+    """Parse the export files and replace the stored profile and pair tables together."""
+    profiles = parse_profile_exports(profile_lines(spark, folder)).select("user_id", "top_products")
+    pairs = parse_pair_export(pair_rows(spark, folder)).select("item_a", "item_b", "count")
+    rows = StoredTables(spark, store).publish({"user_profiles": profiles, "cooccurrence": pairs})
+    return _rows_written(spark, list(rows.items()))

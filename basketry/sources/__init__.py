@@ -12,7 +12,6 @@ from basketry.sources.profiles import (
 from basketry.sources.sinks import (
     DuplicateKeyError,
     duplicate_keys,
-    publish_table,
     read_campaign_segments,
     read_csv,
     read_json_array,
@@ -29,7 +28,7 @@ from basketry.sources.tables import load, table_path
 
 __all__ = [
     "CORE_COLUMNS", "PRODUCT_LIST_TYPE", "PROFILE_SCHEMA", "DuplicateKeyError",
-    "duplicate_keys", "event_log_from", "latest_profiles", "load", "publish_table",
+    "duplicate_keys", "event_log_from", "latest_profiles", "load", 
     "read_campaign_segments", "read_csv", "read_event_log", "read_json_array",
     "read_pair_export", "read_profile_exports", "read_stored_profiles", "table_path",
     "unique_on", "write_campaign_segments", "write_csv", "write_json_array",

@@ -46,6 +46,8 @@ def read_event_log(spark: SparkSession, path: str, fmt: str | None = None) -> Da
         raw = (spark.read
                .option("header", True)
                .option("inferSchema", False)
+               .option("escape", '"')
+               .option("multiLine", True)
                .option("mode", "PERMISSIVE")
                .csv(path))
     else:

@@ -30,7 +30,8 @@ def read_pair_export(rows: DataFrame) -> DataFrame:
         F.raise_error(F.concat(F.lit("pair export: count is not a whole number: "),
                                F.coalesce(text, F.lit("NULL")))),
     ).otherwise(parsed)
-    return kept.select(
+    # The check filters too, so it also runs when the count column is not read.
+    return kept.where(checked.isNotNull()).select(
         F.col("product_1").alias("item_a"),
         F.col("product_2").alias("item_b"),
         checked.cast("bigint").alias("count"),

@@ -36,6 +36,17 @@ def _or_empty(c: Column) -> Column:
     return F.coalesce(c, empty_product_list())
 
 
+def _only(text: Column, kind: T.DataType) -> Column:
+    """The one JSON value a text holds; more text before or after it fails the job.
+
+    Spark's parser stops after the first value. Inside brackets, whatever
+    follows makes a malformed array or a second element.
+    """
+    held = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(kind), _FAIL_FAST)
+    return F.when(F.size(held) == 1, held[0]).otherwise(
+        F.raise_error(F.concat(F.lit("profile export: not one JSON value: "), F.left(text, F.lit(80)))))
+
+
 def read_profile_exports(lines: DataFrame) -> DataFrame:
     """Parse export files given as ``(export_file, line_no, line)`` rows.
 
@@ -58,7 +69,7 @@ def read_profile_exports(lines: DataFrame) -> DataFrame:
 
     from_lines = (tagged.where(~F.col("is_array"))
                   .select("export_file",
-                          F.from_json(F.col("line"), PROFILE_OBJECT_TYPE, _FAIL_FAST).alias("p")))
+                          _only(F.col("line"), PROFILE_OBJECT_TYPE).alias("p")))
     arrays = (tagged.where(F.col("is_array"))
               .groupBy("export_file")
               .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
@@ -66,11 +77,12 @@ def read_profile_exports(lines: DataFrame) -> DataFrame:
                       F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("doc")))
     from_arrays = arrays.select(
         "export_file",
-        F.explode(F.from_json(F.col("doc"), T.ArrayType(PROFILE_OBJECT_TYPE), _FAIL_FAST)).alias("p"))
+        F.explode(_only(F.col("doc"), T.ArrayType(PROFILE_OBJECT_TYPE))).alias("p"))
     objects = from_lines.unionByName(from_arrays)
     return objects.select(
         "export_file",
-        F.col("p.user_id").alias("user_id"),
+        F.coalesce(F.col("p.user_id"), F.raise_error(F.concat(
+            F.lit("profile export: record without user_id in "), F.col("export_file")))).alias("user_id"),
         _or_empty(F.col("p.top_products")).alias("top_products"),
     )
 

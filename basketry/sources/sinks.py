@@ -11,10 +11,12 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.functions.columns import HIGH_DISCOUNT, STANDARD_REMINDER
+
 
 # Python workers get this module's functions by value, so they run even where
 # the package is not installed on the executors.
@@ -38,7 +40,7 @@ def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read back CSV written by :func:`write_csv`."""
-    reader = (spark.read.option("header", True).option("escape", '"')
+    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
@@ -130,11 +132,15 @@ def write_campaign_segments(campaign: DataFrame, path: str) -> None:
     segmented = campaign.select("user_id", "product_id", "campaign_flag",
                                 F.col("campaign_flag").alias("segment"))
     _csv_writer(segmented).partitionBy("segment").csv(path)
+    for flag in (HIGH_DISCOUNT, STANDARD_REMINDER):
+        if segmented.where(F.col("segment") == flag).isEmpty():
+            _csv_writer(segmented.drop("segment").limit(0)).csv(f"{path}/segment={flag}")
 
 
 def read_campaign_segments(spark: SparkSession, path: str) -> DataFrame:
     schema = "user_id string, product_id string, campaign_flag string, segment string"
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
+            .option("multiLine", True)
             .option("basePath", path).csv(path)
             .select("segment", "user_id", "product_id", "campaign_flag"))
 
@@ -163,18 +169,3 @@ def unique_on(df: DataFrame, keys: Sequence[str], what: str) -> DataFrame:
 
 class DuplicateKeyError(ValueError):
     """A table to publish repeats a key value."""
-
-
-def publish_table(df: DataFrame, path: str, keys: Sequence[str], what: str) -> int:
-    """Replace the stored table at ``path`` with ``df``; return rows written.
-
-    Keys are checked first: if any value repeats, nothing is written and the
-    previous table stays as it was. The row count is observed during the
-    write itself, so publishing reads the input once after the check.
-    """
-    if not duplicate_keys(df, keys).isEmpty():
-        raise DuplicateKeyError(f"refusing to publish {what}: repeated {', '.join(keys)}")
-    obs = Observation(f"publish_{what}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])

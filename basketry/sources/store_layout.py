@@ -1,20 +1,59 @@
-"""Where the stored tables live inside a store folder."""
+"""The lasting stored tables, replaced in one step.
+
+A publish writes every table as a new version beside the old one and checks the
+written copies. Only then does one small file name the new versions as current,
+all at once. Whatever fails before leaves the previous tables as they were.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import time
+import uuid
+from collections.abc import Mapping, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from basketry.session import checkpoint_root
+from basketry.sources.sinks import DuplicateKeyError, duplicate_keys
+
+KEYS = {"user_profiles": ("user_id",), "cooccurrence": ("item_a", "item_b")}
 
 
-@dataclass(frozen=True)
-class StoreLayout:
-    """The stored profile and co-occurrence tables of one store folder."""
+class StoredTables:
+    """The stored tables below one folder; by default the cluster's shared one."""
 
-    root: str
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = (root or f"{checkpoint_root(spark)}/store").rstrip("/")
 
-    @property
-    def user_profiles(self) -> str:
-        return f"{self.root.rstrip('/')}/user_profiles"
+    def publish(self, tables: Mapping[str, DataFrame],
+                keys: Mapping[str, Sequence[str]] = KEYS) -> dict[str, int]:
+        """Replace the named tables together; return the rows stored in each."""
+        rows, versions = {}, []
+        for name, table in tables.items():
+            path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+            table.write.parquet(path)
+            written = self.spark.read.schema(table.schema).parquet(path)
+            if not duplicate_keys(written, keys[name]).isEmpty():
+                raise DuplicateKeyError(f"refusing to publish {name}: repeated {', '.join(keys[name])}")
+            rows[name] = written.count()
+            versions.append((time.time_ns(), name, path))
+        self.spark.createDataFrame(versions, "at long, name string, path string").coalesce(1) \
+            .write.mode("append").json(f"{self.root}/current")
+        return rows
 
-    @property
-    def cooccurrence(self) -> str:
-        return f"{self.root.rstrip('/')}/cooccurrence"
+    def read(self, name: str) -> DataFrame:
+        """The current version of a table."""
+        try:
+            versions = self.spark.read.schema("at long, name string, path string").json(
+                f"{self.root}/current")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise LookupError(f"no table was published below {self.root}") from error
+        path = versions.where(F.col("name") == name).agg(F.max_by("path", "at")).first()[0]
+        if path is None:
+            raise LookupError(f"{name} was not published below {self.root}")
+        return self.spark.read.parquet(path)

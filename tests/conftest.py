@@ -1,28 +1,17 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables.
-
-The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
-"""
+"""Shared fixtures: one local Spark session and the table folders."""
 
 from __future__ import annotations
 
-import math
 import os
+import sys
 import tempfile
-from datetime import datetime
 
-import duckdb
 import pytest
-from pyspark.sql import Row, SparkSession
-
-TABLES = ("shop_log", "product_catalog", "profile_docs", "profile_lines", "pair_rows",
-          "lookup_requests", "lineitem")
+from pyspark.sql import SparkSession
 
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from table_checks import data_root
 
 
 @pytest.fixture(scope="session")
@@ -51,42 +40,3 @@ def folder_small():
 @pytest.fixture(scope="session")
 def folder():
     return os.path.join(data_root(), "sf0.01")
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, Row):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, float):
-        return round(v, 6) if not math.isnan(v) else "nan"
-    if isinstance(v, datetime):
-        return v.replace(tzinfo=None).isoformat()
-    return v
-
-
-def _key(t):
-    return repr(t)
-
-
-def assert_same_rows(spark_df, con, sql: str, ordered: bool = False):
-    got = [_norm(r) for r in spark_df.collect()]
-    want = [_norm(r) for r in con.execute(sql).fetchall()]
-    if not ordered:
-        got.sort(key=_key)
-        want.sort(key=_key)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"

@@ -15,7 +15,7 @@ from basketry.operators.collaborative import recommend_unseen
 from basketry.operators.frequent import pruned_top_pairs
 from basketry.operators.graph import connected_components
 from basketry.plans.common import shop_log
-from conftest import data_root
+from table_checks import data_root
 
 
 def _union_find(edges):

@@ -13,7 +13,6 @@ from basketry.sources import (
     DuplicateKeyError,
     PROFILE_SCHEMA,
     latest_profiles,
-    publish_table,
     read_campaign_segments,
     read_csv,
     read_event_log,
@@ -26,6 +25,8 @@ from basketry.sources import (
     write_profiles_csv,
 )
 
+from basketry.sources.store_layout import StoredTables
+
 
 def _write(path, text):
     with open(path, "w", encoding="utf-8") as f:
@@ -89,10 +90,18 @@ def test_profile_exports_both_layouts(spark):
                    ("b.json", "u3", [("C", 1)]), ("b.json", "u4", [])]
 
 
-def test_malformed_export_fails(spark):
-    bad = _lines(spark, {"c.json": '{"user_id": "u1", "top_products": [}'})
-    with pytest.raises(Exception):
-        read_profile_exports(bad).collect()
+@pytest.mark.parametrize("text, message", [
+    ('{"user_id": "u1", "top_products": [}', "MALFORMED_RECORD"),
+    ('{"user_id": "u1"} {"user_id": "u2"}', "MALFORMED_RECORD|not one JSON value"),
+    ('{"user_id": "u1"} x', "MALFORMED_RECORD|not one JSON value"),
+    ('[{"user_id": "u1"}] x', "MALFORMED_RECORD|not one JSON value"),
+    ('{"top_products": []}', "without user_id"),
+    ('[null]', "without user_id"),
+])
+def test_malformed_export_fails(spark, text, message):
+    # Deliberately broken export text.
+    with pytest.raises(Exception, match=message):
+        read_profile_exports(_lines(spark, {"c.json": text})).collect()
 
 
 def test_pair_export_is_strict(spark):
@@ -102,7 +111,7 @@ def test_pair_export_is_strict(spark):
     got = sorted(tuple(r) for r in read_pair_export(rows).collect())
     assert got == [("A", "B", 5), ("C", "D", 7)]
     bad = spark.createDataFrame([("A", "B", "1.5")], "product_1 string, product_2 string, count string")
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="not a whole number"):
         read_pair_export(bad).collect()
 
 
@@ -162,14 +171,31 @@ def test_campaign_segments_round_trip(spark, tmp_path):
         ("Standard_Reminder", "u2", " B", "Standard_Reminder")]
 
 
-def test_publish_refuses_repeated_keys_and_keeps_table(spark, tmp_path):
-    target = str(tmp_path / "store")
-    good = spark.createDataFrame([("u1", 1), ("u2", 2)], "user_id string, v int")
-    assert publish_table(good, target, ["user_id"], "t") == 2
-    bad = spark.createDataFrame([("u3", 1), ("u3", 2)], "user_id string, v int")
-    with pytest.raises(DuplicateKeyError):
-        publish_table(bad, target, ["user_id"], "t")
-    assert sorted(r["user_id"] for r in spark.read.parquet(target).collect()) == ["u1", "u2"]
+def test_failed_publish_keeps_both_tables(spark, tmp_path):
+    stored = StoredTables(spark, str(tmp_path / "store"))
+    # Made-up tables; the second and third publish must fail.
+    profiles = spark.createDataFrame([("u1",), ("u2",)], "user_id string")
+    rows = spark.createDataFrame([("A", "B", " 03")], "product_1 string, product_2 string, count string")
+    pairs = read_pair_export(rows)
+    assert stored.publish({"user_profiles": profiles, "cooccurrence": pairs}) == {
+        "user_profiles": 2, "cooccurrence": 1}
+    other = profiles.where("user_id = 'u1'")
+    with pytest.raises(DuplicateKeyError, match="repeated user_id"):
+        stored.publish({"cooccurrence": pairs.limit(0), "user_profiles": other.unionAll(other)})
+    with pytest.raises(Exception, match="not a whole number: x"):
+        stored.publish({"user_profiles": other, "cooccurrence": read_pair_export(
+            rows.withColumn("count", F.lit("x")))})
+    assert stored.read("user_profiles").count() == 2
+    assert stored.read("cooccurrence").count() == 1
+    stored.publish({"user_profiles": other})
+    assert stored.read("user_profiles").count() == 1
+    assert stored.read("cooccurrence").count() == 1
+
+
+def test_pair_check_runs_without_the_count_column(spark):
+    rows = spark.createDataFrame([("A", "B", "x")], "product_1 string, product_2 string, count string")
+    with pytest.raises(Exception, match="not a whole number: x"):
+        read_pair_export(rows).count()
 
 
 def test_lazy_key_guard_fails_on_repeats(spark):

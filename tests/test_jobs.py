@@ -15,7 +15,8 @@ from basketry.plans.jobs import (
     run_market_basket,
     run_user_affinity,
 )
-from conftest import data_root
+from basketry.sources.store_layout import StoredTables
+from table_checks import data_root
 
 
 @pytest.fixture(scope="module")
@@ -74,5 +75,5 @@ def test_refresh_is_repeatable(spark, log, tmp_path):
     first = sorted(map(tuple, run_clickstream_refresh(spark, log, str(tmp_path / "a")).collect()))
     second = sorted(map(tuple, run_clickstream_refresh(spark, log, str(tmp_path / "b")).collect()))
     assert first == second and first
-    stored = spark.read.parquet(str(tmp_path / "a" / "store" / "user_profiles"))
+    stored = StoredTables(spark, str(tmp_path / "a" / "store")).read("user_profiles")
     assert stored.count() == stored.select("user_id").distinct().count()

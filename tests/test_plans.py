@@ -7,7 +7,9 @@ import os
 import pytest
 
 from basketry.plans import affinity, baskets, lookups, recovery
-from conftest import data_root
+from basketry.operators.affinity import affinity_summary
+from basketry.plans.common import shop_log
+from table_checks import data_root
 
 
 def _plan(df) -> str:
@@ -20,9 +22,9 @@ def folder():
 
 
 @pytest.mark.parametrize("query", [
-    baskets.pair_counts, baskets.product_frequency, affinity.top5_per_user,
+    baskets.pair_counts, baskets.product_frequency, affinity.top5_of,
     recovery.abandoned_carts, recovery.campaign_summary, lookups.interested_users,
-    lookups.catalog_bought_together, affinity.affinity_summary,
+    lookups.catalog_bought_together, lambda spark, folder: affinity_summary(shop_log(spark, folder)),
 ])
 def test_no_python_evaluation(spark, folder, query):
     plan = _plan(query(spark, folder))
@@ -36,7 +38,7 @@ def test_filters_reach_the_log_scan(spark, folder):
 
 
 def test_top_five_is_a_group_limit(spark, folder):
-    plan = _plan(affinity.top5_per_user(spark, folder))
+    plan = _plan(affinity.top5_of(spark, folder))
     assert plan.count("WindowGroupLimit") >= 2
 
 
