@@ -10,6 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.session import written_once
+
+# Positions of a basket that one row expands into pairs.
+PAIR_BLOCK = 64
+
+
 def purchase_events(log: DataFrame) -> DataFrame:
     """Purchase rows that name a product: ``session_id, product_id``.
 
@@ -47,19 +53,21 @@ def product_pairs(baskets: DataFrame, left: str = "product_1",
 
     The NULL-session basket gives no pairs. Pairs are generated inside the
     sorted basket without a self-join: each position is paired with the
-    items after it. The positions are hashed over tasks before they expand,
-    so a huge basket's quadratic expansion is shared by many tasks instead
-    of landing on the one that built the basket.
+    items after it. A basket is shipped whole, once per block of positions,
+    and expands after the shuffle: a usual basket travels once, and a huge
+    one is expanded by many tasks.
     """
-    anchors = (baskets.where(F.col("session_id").isNotNull())
-               .select("session_id", "products",
-                       F.posexplode("products").alias("pos", left))
-               .where(F.col("pos") < F.size("products") - 1)
-               .select("session_id", "pos", left,
-                       F.slice("products", F.col("pos") + 2,
-                               F.size("products") - F.col("pos") - 1).alias("partners")))
-    return (anchors.repartition("session_id", "pos")
-            .select(left, F.explode("partners").alias(right)))
+    size = F.size("products")
+    blocks = (baskets.where(F.col("session_id").isNotNull() & (size > 1))
+              .select("session_id", "products", F.explode(F.sequence(
+                  F.lit(0), F.floor((size - 2) / PAIR_BLOCK).cast("int"))).alias("block"))
+              .repartition("session_id", "block"))
+    first = F.col("block") * PAIR_BLOCK
+    anchors = blocks.select("products", F.explode(F.sequence(
+        first, F.least(first + PAIR_BLOCK, size - 1) - 1)).alias("pos"))
+    return anchors.select(
+        F.get("products", F.col("pos")).alias(left),
+        F.explode(F.slice("products", F.col("pos") + 2, size - F.col("pos") - 1)).alias(right))
 
 
 def pair_counts(baskets: DataFrame, left: str = "product_1", right: str = "product_2") -> DataFrame:
@@ -105,6 +113,37 @@ def top_partners(pairs: DataFrame, k: int = 5, a: str = "product_1", b: str = "p
             .select("product_id", "rank", "other_product", "count"))
 
 
+def basket_links(baskets: DataFrame) -> DataFrame:
+    """Each basket's first product with each of its others.
+
+    These links connect the same products as all pairs do, with one row fewer
+    than the basket has products.
+    """
+    return baskets.where(F.col("session_id").isNotNull()).select(
+        F.get("products", F.lit(0)).alias("product_1"),
+        F.explode(F.slice("products", 2, F.greatest(F.size("products") - 1, F.lit(0)))).alias("product_2"))
+
+
+def association_rules(baskets: DataFrame) -> DataFrame:
+    """Support, confidence and lift of every ordered pair of products bought together.
+
+    Columns: ``antecedent, consequent, count, support, confidence, lift``. The
+    baskets are written once and read for the total, the product frequencies
+    and the pairs.
+    """
+    known = written_once(baskets.where(F.col("session_id").isNotNull()), "baskets")
+    total = F.lit(float(known.count()))
+    frequency = product_frequency(known)
+    of = lambda role: frequency.select(F.col("product_id").alias(role), F.col("count").alias(f"{role}_count"))
+    confidence = F.col("count") / F.col("antecedent_count")
+    return (both_directions(pair_counts(known), "product_1", "product_2")
+            .withColumnsRenamed({"product_id": "antecedent", "other_product": "consequent"})
+            .join(of("antecedent"), "antecedent").join(of("consequent"), "consequent")
+            .select("antecedent", "consequent", "count", (F.col("count") / total).alias("support"),
+                    confidence.alias("confidence"),
+                    (confidence / (F.col("consequent_count") / total)).alias("lift")))
+
+
 def basket_stats(log: DataFrame) -> DataFrame:
     """One row: ``total_rows, purchase_events, multi_item_sessions``; zeros when empty."""
     from basketry.operators.reports import one_row

@@ -45,26 +45,23 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
     return a.count() == b.count() and a.join(b, ["hi", "lo"], "left_anti").isEmpty()
 
 
-def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """``node, component_id`` for every node of an undirected edge list.
 
     ``component_id`` is the smallest node reachable from the node, itself
     included. Nodes are compared in their type's order (binary for strings).
+    Rounds go on until the edges stop changing.
     """
     checkpoint_root(edges.sparkSession)
-    nodes = (edges.select(F.col(a).alias("node"))
-             .unionByName(edges.select(F.col(b).alias("node")))
-             .where(F.col("node").isNotNull()).distinct())
-    current = _normalized(edges.where(F.col(a).isNotNull() & F.col(b).isNotNull()), a, b) \
-        .checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        if _same(current, nxt):
-            current = nxt
-            break
-        current = nxt
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    # An edge with one end missing becomes a loop, which keeps its node.
+    given = (edges.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
+             .where(F.col("hi").isNotNull()).distinct().checkpoint())
+    nodes = given.select(F.explode(F.array("hi", "lo")).alias("node")).distinct()
+    current, changed = given.where(F.col("hi") != F.col("lo")), True
+    while changed:
+        following = _small_star(_large_star(current)).checkpoint()
+        changed = not _same(current, following)
+        current = following
     centre = current.groupBy("hi").agg(F.min("lo").alias("m"))
     return (nodes.join(centre, nodes["node"] == centre["hi"], "left")
             .select("node", F.coalesce(F.col("m"), F.col("node")).alias("component_id")))

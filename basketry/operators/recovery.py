@@ -60,14 +60,15 @@ def classify_abandoners(abandonments: DataFrame, profiles: DataFrame) -> DataFra
     """Flag each abandoned (user, product) against the users' profiles.
 
     ``profiles`` holds one current ``user_id, top_products`` row per user.
-    Users without a profile get the standard reminder. The match is an equi
+    Users without a profile get the standard reminder; further columns are kept. The match is an equi
     join on both user and product, which spreads a very active user's rows
     over many tasks.
     """
     held = profile_entries(profiles).withColumn("_held", F.lit(True))
     return (abandonments.join(held, ["user_id", "product_id"], "left")
             .select("user_id", "product_id",
-                    campaign_flag(F.col("_held").isNotNull()).alias("campaign_flag")))
+                    campaign_flag(F.col("_held").isNotNull()).alias("campaign_flag"),
+                    *[c for c in abandonments.columns if c not in ("user_id", "product_id")]))
 
 
 def campaign_segment(campaign: DataFrame, flag: str) -> DataFrame:
@@ -84,15 +85,46 @@ def standard_reminder_segment(campaign: DataFrame) -> DataFrame:
 
 
 def abandonment_stats(log: DataFrame) -> DataFrame:
-    """One row of the recovery job's counts; zeros on an empty log."""
-    abandoned = abandoned_carts(log)
+    """One row of the recovery job's counts; zeros on an empty log.
+
+    One join of the carts with the purchase sessions gives all cart figures.
+    """
+    bought = purchase_sessions(log)
+    pairs = (cart_events(log).join(bought.withColumn("bought", F.lit(True)), "session_id", "left")
+             .groupBy("user_id", "product_id")
+             .agg(F.count(F.lit(1)).alias("carts"), F.count_if(F.col("bought").isNull()).alias("open")))
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("bigint")
     return one_row(
         log.agg(F.count(F.lit(1)).alias("total_rows")),
-        cart_events(log).agg(F.count(F.lit(1)).alias("cart_events")),
-        purchase_sessions(log).agg(F.count(F.lit(1)).alias("purchase_sessions")),
-        abandoned.agg(F.count(F.lit(1)).alias("abandoned_events")),
-        unique_abandonments(abandoned).agg(F.count(F.lit(1)).alias("unique_abandonments")),
-    )
+        bought.agg(F.count(F.lit(1)).alias("purchase_sessions")),
+        pairs.agg(total("carts").alias("cart_events"), total("open").alias("abandoned_events"),
+                  F.count_if(F.col("open") > 0).alias("unique_abandonments")),
+    ).select("total_rows", "cart_events", "purchase_sessions", "abandoned_events", "unique_abandonments")
+
+
+def recovery_outcomes(log: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Campaign rows with when the cart was last abandoned and bought after that.
+
+    ``recovered_at`` is the user's first purchase of the product later than
+    ``abandoned_at``, in any session; NULL while there is none. Rows without an
+    ``event_time`` date nothing.
+    """
+    keys = ["user_id", "product_id"]
+    carts = log.where((F.col("event_type") == "cart") & F.col("session_id").isNotNull()
+                      & F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+    left = (carts.join(purchase_sessions(log), "session_id", "left_anti")
+            .groupBy(*keys).agg(F.max("event_time").alias("abandoned_at")))
+    bought = log.where(F.col("event_type") == "purchase").select(*keys, "event_time").distinct()
+    recovered = (bought.join(left, keys).where("event_time > abandoned_at")
+                 .groupBy(*keys).agg(F.min("event_time").alias("recovered_at")))
+    return classify_abandoners(left, profiles).join(recovered, keys, "left")
+
+
+def recovery_report(outcomes: DataFrame) -> DataFrame:
+    """Rows, recovered rows and recovered share of each campaign flag."""
+    return (outcomes.groupBy("campaign_flag")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count("recovered_at").alias("recovered"))
+            .withColumn("recovered_share", F.col("recovered") / F.col("rows")))
 
 
 def campaign_summary(campaign: DataFrame) -> DataFrame:
@@ -109,8 +141,8 @@ def campaign_summary(campaign: DataFrame) -> DataFrame:
 
 
 def top_abandoned_products(abandonments: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` products abandoned by the most distinct users, ties by id."""
-    return (abandonments.groupBy("product_id").agg(F.count_distinct("user_id").alias("users"))
+    """The ``n`` products of the most rows of :func:`unique_abandonments`, ties by id."""
+    return (abandonments.groupBy("product_id").agg(F.count("user_id").alias("users"))
             .orderBy(F.desc("users"), F.asc("product_id")).limit(n))
 
 

@@ -62,6 +62,19 @@ GROUP BY ALL
 """
 
 
+ASSOCIATION_RULES_SQL = _PURCHASES + """,
+known AS (SELECT * FROM baskets WHERE session_id IS NOT NULL),
+total AS (SELECT count(*)::DOUBLE AS n FROM known),
+held AS (SELECT unnest(products) AS product_id, count(*) AS n FROM known GROUP BY 1),
+counts AS (SELECT product_1, product_2, count(*)::BIGINT AS n FROM pairs GROUP BY ALL),
+directed AS (SELECT product_1 AS a, product_2 AS c, n FROM counts
+             UNION ALL SELECT product_2, product_1, n FROM counts)
+SELECT a, c, d.n AS count, d.n / t.n AS support, d.n / x.n AS confidence,
+       d.n / x.n / (y.n / t.n) AS lift
+FROM directed d JOIN held x ON x.product_id = a JOIN held y ON y.product_id = c, total t
+"""
+
+
 def baskets_of(spark: SparkSession, folder: str) -> DataFrame:
     return B.session_baskets(B.purchase_events(shop_log(spark, folder, *PURCHASES)))
 
@@ -116,6 +129,11 @@ def order_line_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.col("part_1").cast("bigint"), F.col("part_2").cast("bigint"), "count")
 
 
+def association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Co-purchased products by support, confidence and lift."""
+    return B.association_rules(baskets_of(spark, folder))
+
+
 def approx_top_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 most co-purchased pairs, counted only over products that can reach them.
 
@@ -132,6 +150,6 @@ def cooccurrence_components(spark: SparkSession, folder: str) -> DataFrame:
     """Products grouped into connected components of the co-purchase graph."""
     from basketry.operators.graph import connected_components
 
-    edges = pair_counts(spark, folder).select("product_1", "product_2")
+    edges = B.basket_links(baskets_of(spark, folder))
     return connected_components(edges, "product_1", "product_2").select(
         F.col("node").alias("product_id"), "component_id")

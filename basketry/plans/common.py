@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.sources.event_log import event_log_from
+from basketry.sources.event_log import event_log_from, with_product_id
 from basketry.sources.profiles import latest_profiles
 from basketry.sources.tables import load
 
@@ -28,7 +28,7 @@ def shop_log(spark: SparkSession, folder: str, event_types: Sequence[str] | None
     with those columns non-empty; operators that ignore every other row give
     the same result on the smaller scan.
     """
-    raw = load(spark, folder, "shop_log")
+    raw = with_product_id(load(spark, folder, "shop_log"))
     if event_types:
         raw = raw.where(F.col("event_type").isin(list(event_types)))
     for column in required:

@@ -26,6 +26,7 @@ from basketry.sources.store_layout import StoredTables
 
 from basketry.plans.affinity import USER_PROFILES_SQL, _SCORES
 from basketry.plans.baskets import PAIR_COUNTS_SQL
+from basketry.plans.recovery import CART_RECOVERY_JOB_SQL
 
 PAIR_SCHEMA = "product_1 string, product_2 string, count bigint"
 TOP_ROW_SCHEMA = "user_id string, product_id string, score bigint, rank int"
@@ -34,6 +35,21 @@ CAMPAIGN_SCHEMA = "user_id string, product_id string, campaign_flag string"
 
 MARKET_BASKET_JOB_SQL = PAIR_COUNTS_SQL + " ORDER BY count DESC, product_1, product_2 LIMIT 100"
 USER_AFFINITY_JOB_SQL = USER_PROFILES_SQL
+CART_RECOVERY_OUTCOME_JOB_SQL = f"""
+WITH campaign AS ({CART_RECOVERY_JOB_SQL}),
+stops AS (
+  SELECT user_id, product_id, max(event_time) AS abandoned_at FROM shop_log
+  WHERE event_type = 'cart' AND session_id <> '' AND session_id NOT IN (
+    SELECT session_id FROM shop_log WHERE event_type = 'purchase' AND session_id IS NOT NULL)
+  GROUP BY ALL),
+bought AS (
+  SELECT s.user_id, s.product_id, min(p.event_time) AS recovered_at
+  FROM stops s JOIN shop_log p ON p.event_type = 'purchase' AND p.user_id = s.user_id
+    AND p.product_id = s.product_id AND p.event_time > s.abandoned_at
+  GROUP BY ALL)
+SELECT c.user_id, c.product_id, c.campaign_flag, s.abandoned_at, b.recovered_at
+FROM campaign c JOIN stops s USING (user_id, product_id) LEFT JOIN bought b USING (user_id, product_id)
+"""
 CLICKSTREAM_REFRESH_JOB_SQL = _SCORES + """,
 carts AS (
   SELECT session_id, user_id, product_id FROM log
@@ -127,6 +143,20 @@ def run_cart_recovery(spark: SparkSession, log: DataFrame, profiles: DataFrame,
     return sinks.read_csv(spark, f"{out}/campaign_csv", CAMPAIGN_SCHEMA)
 
 
+def run_recovery_outcomes(spark: SparkSession, log: DataFrame, profiles: DataFrame,
+                          out: str) -> DataFrame:
+    """Which abandoned carts were bought later, written below ``out``.
+
+    Writes ``outcomes`` (all campaign rows), ``segments`` (those not recovered,
+    one CSV list per flag) and ``report`` (each flag's recovered share).
+    """
+    sinks.write_parquet(V.recovery_outcomes(log, profiles), f"{out}/outcomes")
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    sinks.write_campaign_segments(outcomes.where(F.col("recovered_at").isNull()), f"{out}/segments")
+    sinks.write_json_lines(V.recovery_report(outcomes), f"{out}/report", files=1)
+    return outcomes.select("user_id", "product_id", "campaign_flag", "abandoned_at", "recovered_at")
+
+
 def run_clickstream_refresh(spark: SparkSession, log: DataFrame, out: str) -> DataFrame:
     """All three jobs on one read of the log, publishing full stored tables.
 
@@ -165,6 +195,13 @@ def cart_recovery_job(spark: SparkSession, folder: str) -> DataFrame:
                              work_folder(spark, "cart-recovery"))
 
 
+def cart_recovery_outcome_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Find which campaign rows the users bought later; returns every row with both times."""
+    profiles = stored_profiles(spark, folder).select("user_id", "top_products")
+    return run_recovery_outcomes(spark, shop_log(spark, folder, ("cart", "purchase")), profiles,
+                                 work_folder(spark, "recovery-outcomes"))
+
+
 def clickstream_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole refresh on the folder's log; returns the fresh campaign rows."""
     return run_clickstream_refresh(spark, shop_log(spark, folder),

@@ -17,6 +17,14 @@ CORE_COLUMNS = ("session_id", "user_id", "product_id", "event_type")
 PRODUCT_ALIASES = ("item_id",)
 
 
+def with_product_id(raw: DataFrame) -> DataFrame:
+    """The log with its product column under the name ``product_id``."""
+    if "product_id" in raw.columns:
+        return raw
+    alias = next((name for name in PRODUCT_ALIASES if name in raw.columns), None)
+    return raw.withColumnRenamed(alias, "product_id") if alias else raw
+
+
 def event_log_from(raw: DataFrame) -> DataFrame:
     """Bind a raw log by column name.
 
@@ -24,13 +32,8 @@ def event_log_from(raw: DataFrame) -> DataFrame:
     every other column passes through unchanged, after the core ones. A log
     missing a core column is refused.
     """
+    raw = with_product_id(raw)
     columns = list(raw.columns)
-    if "product_id" not in columns:
-        for alias in PRODUCT_ALIASES:
-            if alias in columns:
-                raw = raw.withColumnRenamed(alias, "product_id")
-                columns = list(raw.columns)
-                break
     missing = [c for c in CORE_COLUMNS if c not in columns]
     if missing:
         raise ValueError(f"event log lacks core column(s): {', '.join(missing)}")

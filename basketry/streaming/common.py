@@ -59,7 +59,9 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType | str,
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     try:
         df = spark.read.schema(full).parquet(table)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # no batch was written yet
+            raise
         return spark.createDataFrame([], full)
     return df if before is None else df.where(F.col("batch_id") < before)
 

@@ -9,6 +9,8 @@ from basketry.operators import affinity as A
 from basketry.operators import baskets as B
 from basketry.operators import recommend as R
 from basketry.operators import recovery as V
+from basketry.operators.behaviour import inactivity_sessions
+from basketry.plans.baskets import pair_counts
 from basketry.sources.event_log import event_log_from
 
 # Made up for the test: 23 events covering NULL sessions and users, repeats,
@@ -109,3 +111,21 @@ def test_stats_on_empty_log(spark):
                                      A.profiles_from_log(empty))
     totals = V.campaign_summary(campaign).first()
     assert totals["total"] == 0 and totals["high_discount_pct"] is None
+
+
+def test_sessions_split_after_more_than_the_gap(spark):
+    # Made up for the test: pauses of exactly 30 minutes and of one second more.
+    rows = [("u", "2026-10-01 10:10:00", "view", "A"), ("u", "2026-10-01 10:40:00", "purchase", "B"),
+            ("u", "2026-10-01 11:10:01", "purchase", "C"), (None, "2026-10-01 10:00:00", "purchase", "D")]
+    log = spark.createDataFrame(rows, "user_id string, t string, event_type string, product_id string").selectExpr(
+        "user_id", "null as session_id", "'' as user_agent", "event_type", "product_id",
+        "cast(t as timestamp) as event_time", "cast(null as timestamp) as received_at")
+    got = _rows(inactivity_sessions(log).fillna("-", ["visitor"]), "visitor_kind", "visitor", "events", "products")
+    assert got == [("none", "-", 1, ["D"]), ("user", "u", 1, ["C"]), ("user", "u", 2, ["B"])]
+
+
+def test_filters_follow_the_product_column_name(spark, tmp_path):
+    rows = spark.createDataFrame(ROWS, "session_id string, user_id string, item_id string, event_type string")
+    rows.write.parquet(str(tmp_path / "shop_log.parquet"))
+    assert _rows(pair_counts(spark, str(tmp_path)), "product_1", "product_2", "count") == [
+        ("A", "B", 2), ("A", "C", 1), ("B", "C", 1)]

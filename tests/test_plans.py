@@ -50,3 +50,9 @@ def test_top_lists_take_ordered(spark, folder):
 
 def test_partner_lists_limit_per_product(spark, folder):
     assert "WindowGroupLimit" in _plan(lookups.catalog_bought_together(spark, folder))
+
+
+def test_pairs_ship_whole_baskets(spark, folder):
+    plan = _plan(baskets.product_pairs(spark, folder))
+    shipped = plan[plan.index("REPARTITION_BY_COL"):]
+    assert "slice(" not in shipped and "slice(" in plan
