@@ -143,6 +143,7 @@ def build_index(vectors: DataFrame, keep: int, shard_vectors: int = SHARD_VECTOR
 
     return staged(
         distinct.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int"))
+        .repartition(shards, "shard")  # a graph takes long to build: no merging of small partitions
         .groupBy("shard", F.size("embedding").alias("length")).applyInArrow(
             build, "length int, shard int, start int, points binary, edges binary, ids array<array<long>>"),
         "graph-shards")
