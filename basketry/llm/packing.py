@@ -214,8 +214,10 @@ def pack(pieces: DataFrame, capacity: int = 4096, max_documents: int | None = No
         rows["sequence_id"] = (int(key[0]) << 32) + sequence
         return rows[names]
 
-    group = F.pmod(F.xxhash64("task", "row"), F.lit(groups)).alias("group")
-    return pieces.drop("ids").groupBy(group).applyInPandas(fill, schema)
+    group = F.pmod(F.xxhash64("task", "row"), F.lit(groups))
+    # Groups are small but take long to pack: no merging of small partitions.
+    return (pieces.drop("ids").withColumn("group", group).repartition(groups, "group")
+            .groupBy("group").applyInPandas(fill, schema))
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096,
