@@ -4,11 +4,13 @@ Records are written with Spark's text writer, whose line separator is the empty
 line pair that ends a WARC record. Files are read in splits at every ``WARC/``
 magic. A magic inside a payload looks like a record too, so every candidate only
 states where its successor would begin; pointer jumping from the start of each
-file then keeps the candidates that the chain of records really reaches.
+file then keeps the candidates that the chain of records really reaches. A magic
+inside a header, as in a URL, splits that header: it goes on to its blank line.
+A chain that stops before its file's end is an error, not a shorter archive.
 
 Defined cases: a NULL or empty payload is a record without content; repeated
 rows are written each; an empty table gives an archive without records; payloads
-may hold anything, the magic and whole records included.
+and URLs may hold anything, the magic and whole records included.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ from basketry.llm.storage import staged
 MAGIC = "WARC/"
 RECORD_END = "\r\n\r\n"
 
-CANDIDATE = ("file string, block long, place long, size long, next_size long, headers string, "
-             "payload_bytes long, payload_digest string, chunk binary")
+CANDIDATE = ("file string, block long, place long, size long, begins boolean, blank long, "
+             "stated long, headers string, payload_digest string, chunk binary")
 
 
 def with_revisits(pages: DataFrame, id_col: str, payload_col: str, least_bytes: int) -> DataFrame:
@@ -80,29 +82,47 @@ def _candidates(spark: SparkSession, path: str, keep_payload: bool) -> DataFrame
                 if split != (file, block):
                     split, place = (file, block), 0
                 size = len(chunk) + len(MAGIC)
-                head = chunk.find(b"\r\n\r\n")
-                fields = [f.partition(b":") for f in chunk[:max(head, 0)].split(b"\r\n")[1:]]
+                begins, blank = chunk[:2] == b"1.", chunk.find(b"\r\n\r\n")
+                # What stands before the first line end continues a line.
+                fields = [f.partition(b":") for f in
+                          (chunk[:blank] if blank >= 0 else chunk).split(b"\r\n")[1:]]
                 length = next((v.strip() for k, _, v in fields if k.lower() == b"content-length"), b"")
-                record = chunk[:2] == b"1." and length.isdigit()
-                body = chunk[head + 4:head + 4 + int(length)] if record else b""
+                stated = int(length) if length.isdigit() else None
+                record = begins and blank >= 0 and stated is not None
                 # The chunk begins after the magic, and ends before the next one.
-                follows = head + 4 + int(length) + len(RECORD_END) + len(MAGIC) if record else None
-                whole = record and follows <= size
-                rows.append((file, block, place, size, follows,
-                             chunk[:head].decode("utf-8", "replace") if record else None,
-                             int(length) if record else None,
+                whole = record and blank + 4 + stated + len(RECORD_END) <= len(chunk)
+                body = chunk[blank + 4:blank + 4 + stated] if whole else b""
+                rows.append((file, block, place, size, begins, blank if blank >= 0 else None, stated,
+                             chunk[:blank].decode("utf-8", "replace") if record else None,
                              hashlib.sha256(body).hexdigest() if whole else None,
                              chunk if keep_payload or not whole else None))
                 place += size
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*rows), (
-                    pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(),
-                    pa.int64(), pa.string(), pa.binary()))],
+                    pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(),
+                    pa.int64(), pa.string(), pa.string(), pa.binary()))],
                 [part.split()[0] for part in CANDIDATE.split(", ")])
 
     return chunks.mapInArrow(measure, CANDIDATE)
 
 
+def _links(found: DataFrame) -> DataFrame:
+    """``file, at, header_bytes, payload_bytes, next`` of every candidate with a whole header.
+
+    A header ends at the first blank line from its start on, in whichever chunk.
+    """
+    onwards = Window.partitionBy("file").orderBy(F.desc("at"))
+    nearest = lambda name: F.last(F.when(F.col(name).isNotNull(), F.struct("at", name)),
+                                  ignorenulls=True).over(onwards)
+    return (found.select("file", "at", "begins", nearest("blank").alias("end"),
+                         nearest("stated").alias("length"))
+            .where("begins and length.at <= end.at")
+            .select("file", "at", (F.col("end.at") - F.col("at") + F.col("end.blank")).alias("header_bytes"),
+                    F.col("length.stated").alias("payload_bytes"))
+            .withColumn("next", F.col("at") + F.col("header_bytes") + F.col("payload_bytes")
+                        + len(MAGIC) + 4 + len(RECORD_END)))
+
+
 def reachable_records(candidates: DataFrame) -> DataFrame:
     """``file, at`` of the candidates that the chain from each file's start reaches.
 
@@ -128,6 +148,7 @@ def read_archives(spark: SparkSession, path: str, keep_payload: bool = True) ->
     """``file, at, headers, payload_bytes, payload_digest, payload`` of every record.
 
     ``headers`` is a map with lower-case names; ``payload`` is NULL unless kept.
+    Raises ``ValueError`` if a file's records do not reach its end.
     """
     found = staged(_candidates(spark, path, keep_payload), "warc-candidates")
     # Splits follow each other without gaps; the text before a file's first magic
@@ -141,17 +162,21 @@ def read_archives(spark: SparkSession, path: str, keep_payload: bool = True) ->
             "at", F.col("before") + F.col("place") - len(MAGIC))
 
     found = placed(found)
-    records = found.where("headers is not null")
-    known = reachable_records(staged(records.select(
-        "file", "at", (F.col("at") + F.col("next_size")).alias("next")), "warc-links"))
-    records = records.join(known, ["file", "at"])
+    links = staged(_links(found), "warc-links")
+    known = links.join(reachable_records(links), ["file", "at"])
+    ends = found.groupBy("file").agg(F.max(F.col("at") + F.col("size")).alias("end"))
+    reached = known.groupBy("file").agg(F.max("next").alias("reached"))
+    broken = ends.join(reached, "file", "left").where("reached is null or reached <> end").first()
+    if broken:
+        raise ValueError(f"{broken['file']}: the last record ends at byte {broken['reached']} of {broken['end']}")
+    records = found.join(known, ["file", "at"])
 
     # Records that hold a magic lie in several chunks: put those together again.
     start = F.last(F.when(F.col("known"), F.struct("at", "payload_digest")), ignorenulls=True).over(
         Window.partitionBy("file").orderBy("at"))
     parts = staged(
         found.select("file", "at", "payload_digest")
-        .join(known.withColumn("known", F.lit(True)), ["file", "at"], "left")
+        .join(known.select("file", "at", F.lit(True).alias("known")), ["file", "at"], "left")
         .withColumn("start", start).where("start is not null and start.payload_digest is null")
         .select("file", "at", F.col("start.at").alias("start")), "warc-parts")
     chunks = found if keep_payload or parts.isEmpty() else placed(_candidates(spark, path, True))
@@ -163,7 +188,10 @@ def read_archives(spark: SparkSession, path: str, keep_payload: bool = True) ->
     whole = pieces.select("file", "at", text.alias("joined"))
     records = records.join(whole, ["file", "at"], "left")
     held = F.coalesce("joined", F.concat(F.lit(MAGIC.encode()), F.col("chunk")))
-    body = F.substring(held, F.octet_length("headers") + len(MAGIC) + 5, F.col("payload_bytes").cast("int"))
+    body = F.substring(held, (F.col("header_bytes") + len(MAGIC) + 5).cast("int"),
+                       F.col("payload_bytes").cast("int"))
+    records = records.withColumn("headers", F.coalesce("headers", F.make_valid_utf8(
+        F.substring(held, F.lit(len(MAGIC) + 1), F.col("header_bytes").cast("int")).cast("string"))))
     named = F.map_from_entries(F.transform(
         F.filter(F.split("headers", "\r\n"), lambda field: field.contains(": ")),
         lambda field: F.struct(F.lower(F.substring_index(field, ": ", 1)),

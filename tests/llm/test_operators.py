@@ -195,6 +195,30 @@ def test_archives_round_trip(spark, tmp_path):
         assert got[i].payload_digest == hashlib.sha256(bytes(got[i].payload)).hexdigest()
 
 
+@pytest.mark.parametrize("keep_payload", [True, False])
+def test_archives_keep_records_whose_url_holds_the_magic(spark, tmp_path, keep_payload):
+    # Made-up addresses.
+    urls = ["http://a/", "http://a/WARC/", "http://a/WARC/1.1", "http://a/WARC/1.WARC/x?é", "http://b/"]
+    pages = spark.createDataFrame([(i, u, f"page {i}") for i, u in enumerate(urls)],
+                                  "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(pages, str(tmp_path / "w"))
+    got = {r.headers["warc-target-uri"]: r for r in
+           warc.read_archives(spark, str(tmp_path / "w"), keep_payload).collect()}
+    assert sorted(got) == sorted(urls)
+    for i, url in enumerate(urls):
+        body = f"page {i}".encode()
+        assert got[url].payload_digest == hashlib.sha256(body).hexdigest()
+        assert got[url].payload == (body if keep_payload else None)
+
+
+def test_broken_archives_are_refused(spark, tmp_path):
+    # Made-up records; the second states a wrong length.
+    record = "WARC/1.1\r\nContent-Length: {}\r\n\r\nabc\r\n\r\n"
+    (tmp_path / "a.warc").write_bytes("".join(map(record.format, (3, 2, 3))).encode())
+    with pytest.raises(ValueError, match="a.warc"):
+        warc.read_archives(spark, str(tmp_path / "a.warc"))
+
+
 def test_neighbours_recall(spark):
     points = np.random.default_rng(3).normal(size=(700, 16)).round(6)
     points[600:] = points[7]
