@@ -30,8 +30,7 @@ from basketry.llm.words import WordReader, Words, slices
 
 PIECE_SCHEMA = ("doc_id {id}, piece int, start long, length long, ids_crc32 long, "
                 "ids array<int>, task int, row long")
-PACK_SCHEMA = ("doc_id {id}, piece int, start long, length long, ids_crc32 long, "
-               "sequence_id long, offset long")
+PLACE_SCHEMA = "task int, row long, sequence_id long, offset long"
 
 # Pieces that one task packs together: enough for sequences to fill up (at most
 # one of some hundred stays part-empty), few enough to hold in memory.
@@ -195,7 +194,7 @@ def best_fit(lengths: np.ndarray, capacity: np.ndarray, weights: np.ndarray,
 def pack(pieces: DataFrame, capacity: int = 4096, max_documents: int | None = None,
          max_attention: int | None = None, weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
          rule: str = "norm") -> DataFrame:
-    """Give every piece a ``sequence_id`` and its gapless ``offset`` there.
+    """Add to every piece its ``sequence_id`` and its gapless ``offset`` there.
 
     ``pieces`` are stored rows of ``token_pieces``. Unless given, the limits on
     documents and attention cost are those that a full sequence cannot exceed.
@@ -204,24 +203,27 @@ def pack(pieces: DataFrame, capacity: int = 4096, max_documents: int | None = No
     limits = np.array([capacity, max_documents or capacity, max_attention or capacity ** 2],
                       dtype=float)
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
-    schema = PACK_SCHEMA.format(id=pieces.schema["doc_id"].dataType.simpleString())
-    names = [part.split()[0] for part in schema.split(", ")]
 
     def fill(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["task", "row"])  # the same order on every run
         sequence, rows["offset"] = best_fit(rows["length"].to_numpy(), limits,
                                             np.array(weights), rule)
         rows["sequence_id"] = (int(key[0]) << 32) + sequence
-        return rows[names]
+        return rows[["task", "row", "sequence_id", "offset"]]
 
     group = F.pmod(F.xxhash64("task", "row"), F.lit(groups))
     # Groups are small but take long to pack: no merging of small partitions.
-    return (pieces.drop("ids").withColumn("group", group).repartition(groups, "group")
-            .groupBy("group").applyInPandas(fill, schema))
+    places = (pieces.select("task", "row", "length", group.alias("group")).repartition(groups, "group")
+              .groupBy("group").applyInPandas(fill, PLACE_SCHEMA))
+    # Only lengths travel to the packing; the ids meet their places afterwards.
+    return pieces.join(places, ["task", "row"]).drop("task", "row")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096,
                    end_id: int = 1) -> DataFrame:
-    """Tokenize ``doc_id, text`` and pack it with the default limits."""
-    pieces = staged(token_pieces(docs, tokenizer_file, capacity, end_id, keep_ids=False), "pieces")
+    """Tokenize ``doc_id, text`` and pack it with the default limits.
+
+    A sequence is the ``ids`` of its pieces in the order of their ``offset``.
+    """
+    pieces = staged(token_pieces(docs, tokenizer_file, capacity, end_id), "pieces")
     return pack(pieces, capacity)

@@ -109,5 +109,6 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of at most 4096 tokens."""
-    return packing.pack_documents(load(spark, folder, "documents"), tokenizer_file(), capacity=4096)
+    """Where each piece lies when all documents are packed into sequences of at most 4096 tokens."""
+    packed = packing.pack_documents(load(spark, folder, "documents"), tokenizer_file(), capacity=4096)
+    return packed.drop("ids")

@@ -51,7 +51,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token pieces and the training sequence each of them lies in."""
+    """Token ids in pieces, and the training sequence each piece lies in."""
     return packing.pack_documents(docs, tokenizer_file())
 
 

@@ -106,13 +106,13 @@ def test_packing_keeps_every_token(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     whole = Tokenizer.from_file(path)
     rows = packing.pack_documents(docs, path, capacity=512).collect()
-    got = {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in rows}
+    got = {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32, r.ids) for r in rows}
     want = {}
     for i, text in texts:
         ids = [*whole.encode(text or "", add_special_tokens=False).ids, 1]
         for piece, at in enumerate(range(0, len(ids), 512)):
             held = np.array(ids[at:at + 512], dtype="<u4")
-            want[i, piece] = (at, len(held), zlib.crc32(held.tobytes()))
+            want[i, piece] = (at, len(held), zlib.crc32(held.tobytes()), held.tolist())
     assert got == want
     sequences = collections.defaultdict(list)
     for r in rows:
