@@ -222,7 +222,19 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          **options) -> DataFrame:
-    """The documents without those linked to one of a smaller id."""
-    found = near_duplicate_components(docs, id_col, text_col, **options)
-    dropped = found.where("not kept").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(dropped, id_col, "left_anti")
+    """One document of each group: the one with the smallest id.
+
+    Rows are told apart by a number of their own, so ids may repeat or be NULL
+    (those come last). Rows without words are copies only if they share an id.
+    """
+    rows = staged(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
+                              F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    named = rows.select("row", F.col("doc")[id_col].alias("id"))
+    found = near_duplicate_components(rows.select("row", F.col("doc")[text_col].alias("text")),
+                                      "row", "text", **options)
+    wordless = F.col("n_shingles") == 0
+    groups = found.withColumnRenamed("doc_id", "row").join(named, "row").groupBy(
+        F.when(~wordless, F.col("component_id")), F.when(wordless, F.col("id")),
+        F.when(wordless & F.col("id").isNull(), F.col("row")))
+    first = groups.agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")

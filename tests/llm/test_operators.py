@@ -60,6 +60,20 @@ def test_repeats_match_windows(docs, texts):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_leave_one_row_of_each_group(spark, docs, texts):
+    groups = near_duplicates.near_duplicate_components(docs, width=2).where("kept")
+    kept = near_duplicates.drop_near_duplicates(docs, width=2)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in groups.collect())
+    # Made-up rows: repeated ones, copies without an id, and two texts under one id.
+    rows = [(5, "a b c d"), (5, "a b c d"), (None, "a b c d"), (None, "e f g"), (None, "e f g"),
+            (6, "h i j"), (6, "k l m"), (8, ""), (8, ""), (None, None)]
+    data = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = [tuple(r) for r in near_duplicates.drop_near_duplicates(data, width=2).collect()]
+    assert sorted(got, key=str) == sorted(
+        [(5, "a b c d"), (None, "e f g"), (6, "h i j"), (6, "k l m"), (8, ""), (None, None)], key=str)
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     sets = {}
     for i, text in texts:
