@@ -2,6 +2,7 @@
 
 A passage counts as repeated if its words, at least ``width`` of them, also start
 at an earlier place: in a document with a smaller id, or earlier in the same one.
+Different texts under one id are different documents, in the order of a hash.
 
 Indexing every suffix of a corpus would ship each word ``width`` times. Instead,
 every window of ``width`` words is filed under its anchor, the phrase of a few
@@ -72,10 +73,12 @@ def least_of_next(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest < len(values) else values[:0]
 
 
-def runs(at: np.ndarray, route: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where runs of consecutive positions with one route begin, and their lengths."""
+def runs(at: np.ndarray, *routes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of consecutive positions with the same routes begin, and their lengths."""
     fresh = np.ones(len(at), dtype=bool)
-    fresh[1:] = (np.diff(at) != 1) | (route[1:] != route[:-1])
+    fresh[1:] = np.diff(at) != 1
+    for route in routes:
+        fresh[1:] |= route[1:] != route[:-1]
     begins = np.flatnonzero(fresh)
     return begins, np.diff(np.append(begins, len(at)))
 
@@ -86,12 +89,10 @@ def spread(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(begins - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def _ids(column: pa.Array) -> np.ndarray:
-    return pa.compute.fill_null(column.cast(pa.int64()), NO_ID).to_numpy(zero_copy_only=False)
-
-
-def _place(id_col: str) -> Column:
-    return F.coalesce(F.col(id_col).cast("long"), F.lit(int(NO_ID))).alias("doc")
+def _key(id_col: str, text_col: str) -> list[Column]:
+    """``doc, text_hash``: ids order documents, but only both together name one."""
+    return [F.coalesce(F.col(id_col).cast("long"), F.lit(int(NO_ID))).alias("doc"),
+            F.xxhash64(text_col).alias("text_hash")]
 
 
 def _word_docs(words: Words) -> np.ndarray:
@@ -99,7 +100,7 @@ def _word_docs(words: Words) -> np.ndarray:
 
 
 def _anchors(docs: DataFrame, width: int) -> DataFrame:
-    """``doc, begin, windows, anchor``: runs of windows that share an anchor."""
+    """``doc, text_hash, begin, windows, anchor``: runs of windows that share an anchor."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader()
         for part in (s for batch in batches for s in slices(batch)):
@@ -113,12 +114,12 @@ def _anchors(docs: DataFrame, width: int) -> DataFrame:
             first, count = runs(at, anchor[at])
             at = at[first]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_ids(part["doc_id"])[doc[at]]),
+                [part["doc"].take(pa.array(doc[at])), part["text_hash"].take(pa.array(doc[at])),
                  pa.array((at - words.first[doc[at]]).astype(np.int32)),
                  pa.array(count.astype(np.int32)), pa.array((anchor[at] & ~PLACE).view(np.int64))],
-                ["doc", "begin", "windows", "anchor"])
+                ["doc", "text_hash", "begin", "windows", "anchor"])
 
-    return docs.mapInArrow(find, "doc long, begin int, windows int, anchor long")
+    return docs.mapInArrow(find, "doc long, text_hash long, begin int, windows int, anchor long")
 
 
 def _compressed(docs: DataFrame) -> DataFrame:
@@ -159,11 +160,12 @@ def _suffixes(marked: DataFrame, width: int, groups: int) -> DataFrame:
                 route = np.where(np.repeat(frequent, count), whole,
                                  np.repeat(anchor.view(np.uint64), count))
                 owner = np.repeat(doc, count)
-                ids, place = _ids(part["doc"])[owner], at - words.first[owner]
+                ids, hashes = (part[n].to_numpy()[owner] for n in ("doc", "text_hash"))
+                place = at - words.first[owner]
 
                 # Settle repeats within the batch; the earliest travels on.
-                order = np.lexsort((place, ids, whole))
-                later = _later(whole[order][:, None], ids[order], place[order])
+                order = np.lexsort((place, hashes, ids, whole))
+                later = _later(whole[order][:, None], ids[order], hashes[order], place[order])
                 settled = np.zeros(len(at), dtype=bool)
                 settled[order] = later
                 for kind in (True, False):
@@ -182,75 +184,79 @@ def _suffixes(marked: DataFrame, width: int, groups: int) -> DataFrame:
                         codes = b"" if kind else (words.codes[spread(
                             at[lead[pick]], length[pick] + width - 1)] >> np.uint64(32)).astype(">u4")
                         rows.append((int(group[pick[0]]), *(codec.compress(x) for x in (
-                            ids[lead[pick]], place[lead[pick]].astype(np.int32),
+                            ids[lead[pick]], hashes[lead[pick]], place[lead[pick]].astype(np.int32),
                             length[pick].astype(np.int32), codes))))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 4)],
-                        ["group", "ids", "places", "lengths", "codes"])
+                        [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 5)],
+                        ["group", "ids", "hashes", "places", "lengths", "codes"])
 
     return marked.mapInArrow(
-        gather, "group int, ids binary, places binary, lengths binary, codes binary")
+        gather, "group int, ids binary, hashes binary, places binary, lengths binary, codes binary")
 
 
-def _later(leaves: np.ndarray, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+def _later(leaves: np.ndarray, ids: np.ndarray, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Which sorted leaves share all their words with one at an earlier place."""
     if not len(leaves):
         return np.zeros(0, dtype=bool)
     node = np.ones(len(leaves), dtype=bool)
     node[1:] = (leaves[1:] != leaves[:-1]).any(axis=1)
     first = np.flatnonzero(node)[np.cumsum(node) - 1]
-    return (ids != ids[first]) | (places != places[first])
+    return (ids != ids[first]) | (hashes != hashes[first]) | (places != places[first])
 
 
 def _subtree_repeats(group: pa.Table, width: int) -> pa.Table:
-    """``doc, begin, end`` of what one group of suffixes repeats."""
+    """``doc, text_hash, begin, end`` of what one group of suffixes repeats."""
     codec = zstandard.ZstdDecompressor()
-    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    ids, places, leaves = [], [], []
-    for row in group.select(["ids", "places", "lengths", "codes"]).to_pylist():
-        doc, place, length, codes = (np.frombuffer(codec.decompress(row[name]), dtype=kind)
-                                     for name, kind in (("ids", np.int64), ("places", np.int32),
-                                                        ("lengths", np.int32), ("codes", ">u4")))
+    found: list[tuple[np.ndarray, ...]] = []
+    ids, hashes, places, leaves = [], [], [], []
+    for row in group.select(["ids", "hashes", "places", "lengths", "codes"]).to_pylist():
+        doc, text_hash, place, length, codes = (
+            np.frombuffer(codec.decompress(row[name]), dtype=kind)
+            for name, kind in (("ids", np.int64), ("hashes", np.int64), ("places", np.int32),
+                               ("lengths", np.int32), ("codes", ">u4")))
         if not len(codes):
-            found.append((doc, place, place + length + width - 1))
+            found.append((doc, text_hash, place, place + length + width - 1))
             continue
         length = length.astype(np.int64)
         begins = np.cumsum(length + width - 1) - (length + width - 1)
         leaves.append(np.lib.stride_tricks.sliding_window_view(codes, width)[spread(begins, length)])
         ids.append(np.repeat(doc, length))
+        hashes.append(np.repeat(text_hash, length))
         places.append(spread(place.astype(np.int64), length))
     if leaves:
-        leaves, ids, places = map(np.concatenate, (leaves, ids, places))
-        early = np.lexsort((places, ids))
-        leaves, ids, places = leaves[early], ids[early], places[early]
+        leaves, ids, hashes, places = map(np.concatenate, (leaves, ids, hashes, places))
+        early = np.lexsort((places, hashes, ids))
+        leaves, ids, hashes, places = leaves[early], ids[early], hashes[early], places[early]
         # Big-endian words compare as bytes in the order of the tree's leaves.
         order = np.argsort(leaves.view(f"V{4 * width}").ravel(), kind="stable")
         later = np.zeros(len(order), dtype=bool)
-        later[order] = _later(leaves[order], ids[order], places[order])
-        ids, places = ids[later], places[later]
-        first, length = runs(places, ids)
-        found.append((ids[first], places[first], places[first] + length + width - 1))
-    doc, begin, end = map(np.concatenate, zip(*found))
-    return pa.table({"doc": pa.array(doc, pa.int64()), "begin": pa.array(begin.astype(np.int32)),
-                     "end": pa.array(end.astype(np.int32))})
+        later[order] = _later(leaves[order], ids[order], hashes[order], places[order])
+        ids, hashes, places = ids[later], hashes[later], places[later]
+        first, length = runs(places, ids, hashes)
+        found.append((ids[first], hashes[first], places[first], places[first] + length + width - 1))
+    doc, text_hash, begin, end = map(np.concatenate, zip(*found))
+    return pa.table({"doc": pa.array(doc, pa.int64()), "text_hash": pa.array(text_hash, pa.int64()),
+                     "begin": pa.array(begin.astype(np.int32)), "end": pa.array(end.astype(np.int32))})
 
 
 def repeated_spans(docs: DataFrame, width: int = 20, frequent: int = FREQUENT) -> DataFrame:
-    """``doc, spans``: the word ranges of each document that repeat earlier words.
+    """``doc, text_hash, spans``: the word ranges of each document that repeat earlier words.
 
     ``docs`` holds ``doc_id, text``; only documents with repeats have a row.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = int(size // GROUP_BYTES) + 1
+    docs = docs.select(*_key("doc_id", "text"), "text")
     anchors = _anchors(docs, width)
     shared = (anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
               .select("anchor", (F.col("n") > frequent).alias("frequent")))
-    marks = (anchors.join(shared, "anchor").groupBy("doc")
+    marks = (anchors.join(shared, "anchor").groupBy("doc", "text_hash")
              .agg(F.collect_list(F.struct("begin", "windows", "anchor", "frequent")).alias("marks")))
-    marked = _compressed(docs.select(_place("doc_id"), "text")).join(marks, "doc")
+    marked = _compressed(docs).join(marks, ["doc", "text_hash"])
     return (_suffixes(marked, width, groups).groupBy("group")
-            .applyInArrow(lambda group: _subtree_repeats(group, width), "doc long, begin int, end int")
-            .groupBy("doc").agg(F.collect_set(F.struct("begin", "end")).alias("spans")))
+            .applyInArrow(lambda group: _subtree_repeats(group, width),
+                          "doc long, text_hash long, begin int, end int")
+            .groupBy("doc", "text_hash").agg(F.collect_set(F.struct("begin", "end")).alias("spans")))
 
 
 def remove_repeats(docs: DataFrame, width: int = 20, frequent: int = FREQUENT,
@@ -264,8 +270,8 @@ def remove_repeats(docs: DataFrame, width: int = 20, frequent: int = FREQUENT,
     added = {text_col, "n_words", "n_removed"}
     others = [c for c in docs.columns if c not in added]
     packed = _compressed(docs.select(F.struct(*[docs[c] for c in others]).alias("row"),
-                                     _place(id_col), docs[text_col].alias("text")))
-    joined = packed.join(spans, "doc", "left").select("row", "held", "spans")
+                                     *_key(id_col, text_col), docs[text_col].alias("text")))
+    joined = packed.join(spans, ["doc", "text_hash"], "left").select("row", "held", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader()

@@ -60,6 +60,21 @@ def test_repeats_match_windows(docs, texts):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_texts_with_missing_or_shared_ids_are_told_apart(spark):
+    words = [f"w{n}" for n in range(400)]
+    alone, passage = " ".join(words[:100]), " ".join(words[100:130])
+    # Made-up rows: only `passage` occurs in two texts, and one row is repeated.
+    held = [alone, f"{passage} {' '.join(words[130:160])}", f"{' '.join(words[160:260])} {passage}"]
+    for i in (None, 7):
+        rows = [(i, t) for t in [*held, alone]] + [(1, " ".join(words[260:]))]
+        got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert sorted(r.n_words for r in got) == [60, 100, 100, 130, 140]
+        assert sorted(r.n_removed for r in got) == [0, 0, 0, 0, 30]
+        left = collections.Counter(w for r in got for w in r.text.split())
+        assert set(left) == set(words)
+        assert all(n == 1 + (w in words[:100]) for w, n in left.items())
+
+
 def test_near_duplicates_leave_one_row_of_each_group(spark, docs, texts):
     groups = near_duplicates.near_duplicate_components(docs, width=2).where("kept")
     kept = near_duplicates.drop_near_duplicates(docs, width=2)
