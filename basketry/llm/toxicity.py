@@ -106,7 +106,9 @@ def train(positive: DataFrame, unlabelled: DataFrame, prior: float,
     """
     toxic = feature_sample(positive, positive_texts)
     mixed = feature_sample(unlabelled, unlabelled_texts)
-    if not toxic or not mixed:
+    if toxic and not mixed:
+        raise ValueError("there are toxic texts, but no unlabelled ones to learn from")
+    if not toxic:
         return ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), -30.0)
     names, in_toxic = np.unique(np.concatenate(toxic), return_counts=True)
     others, count = np.unique(np.concatenate(mixed), return_counts=True)
@@ -173,5 +175,5 @@ def learned_scores(docs: DataFrame, labels: DataFrame, learn_from: str = "true")
     total = docs.count()
     share = min(1.0, 1.2 * UNLABELLED_TEXTS / max(total, 1))
     unlabelled = docs.where(learn_from).where(
-        F.pmod(F.xxhash64("doc_id", F.lit("unlabelled")), F.lit(1 << 20)) < int(share * (1 << 20)))
+        F.pmod(F.xxhash64("doc_id", F.lit("unlabelled")), F.lit(1 << 62)) < int(share * (1 << 62)))
     return score(docs, train(positive, unlabelled, prior))

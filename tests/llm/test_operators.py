@@ -277,3 +277,9 @@ def test_toxicity_on_held_out_texts(spark):
     truth = {i: t for i, _, t in rows}
     held = [(r.score >= 0.7) == bool(truth[r.doc_id]) for r in scored.collect() if r.doc_id % 3 == 1]
     assert sum(held) >= 0.95 * len(held)
+
+
+def test_toxicity_needs_unlabelled_texts(spark):
+    toxic = spark.createDataFrame([("vile words",)], "text string")  # made up
+    with pytest.raises(ValueError, match="unlabelled"):
+        toxicity.train(toxic, toxic.limit(0), 0.1)
