@@ -1,8 +1,9 @@
 """Preparing text and web data for language-model training, on Spark DataFrames.
 
 One module per operator: web archives, repeated passages, URL rules, toxicity,
-nearest neighbours, sharding, source mixing, near-duplicates, quality rules and
-sequence packing. ``queries`` applies each to a folder of tables.
+nearest neighbours, sharding, source mixing, near-duplicates (by sets and by
+fingerprints), quality rules, sequence packing, infilling texts and conversation
+repair. ``queries`` applies each to a folder of tables.
 
 Functions that run in Python workers travel to them by value, so a cluster's
 workers need only the public libraries, not this package.

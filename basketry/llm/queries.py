@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import (mixing, near_duplicates, neighbours, packing, quality, repeats, sharding,
-                          toxicity, url_rules, warc)
+from basketry.llm import (fingerprints, infilling, mixing, near_duplicates, neighbours, packing, quality,
+                          repeats, sharding, toxicity, url_rules, warc)
 from basketry.llm.storage import staged
 from basketry.llm.words import GAP_PATTERN, word_count
 from basketry.session import work_folder
@@ -112,3 +112,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece lies when all documents are packed into sequences of at most 4096 tokens."""
     packed = packing.pack_documents(load(spark, folder, "documents"), tokenizer_file(), capacity=4096)
     return packed.drop("ids")
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut for fill-in-the-middle training, and a check that its text can be rebuilt."""
+    cut = infilling.fill_in_middle(load(spark, folder, "documents").select("doc_id", "text"))
+    restored = infilling.restore_text(F.col("infilling"), F.col("form"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                      F.sha2("infilling", 256).alias("output_sha256"),
+                      F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints of 3-word shingles differ in at most 3 bits."""
+    found = fingerprints.fingerprint_components(load(spark, folder, "documents"), width=3, most=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"),
+                        "component_id")
