@@ -31,7 +31,7 @@ def plain_fingerprint(text, width):
 
 
 def some_codes():
-    """Random codes, chains of single changes, and a crowd that differs in every fourth bit only."""
+    """Random codes, chains of single changes, and a crowd that differs in every fourth bit of one half only."""
     pick = random.Random(8)
     codes = [pick.getrandbits(64) for _ in range(150)] + [0, (1 << 64) - 1, 1 << 63]
     for start in codes[:20]:
@@ -39,7 +39,7 @@ def some_codes():
             for bit in pick.sample(range(64), pick.choice((1, 3, 4))):
                 start ^= 1 << bit
             codes.append(start)
-    return codes + [codes[30] ^ pick.getrandbits(64) & 0x1111111111111111 for _ in range(120)]
+    return codes + [codes[30] ^ pick.getrandbits(64) & 0x11111111 for _ in range(120)]
 
 
 # Small groups are dealt anew by more blocks.
