@@ -1,9 +1,13 @@
 """Packing tokenized documents into sequences by vector best-fit.
 
-``token_pieces`` tokenizes whole texts and cuts only documents longer than a
-sequence. ``pack`` fills sequences: every sequence has a capacity of tokens, of
-documents and of attention cost (the sum of squared piece lengths), and a piece
-goes into the open sequence that fits under all three and scores best.
+Whole texts are tokenized, and only documents longer than a sequence are cut. Every
+sequence has a capacity of tokens, of documents and of attention cost (the sum of
+squared piece lengths), and a piece goes into the open sequence that fits under all
+three and scores best.
+
+Each task packs what it tokenizes, group by group, so token ids are written where
+they arise. A group's emptiest sequences are taken apart again; a second round
+packs their pieces together with those of all other groups.
 
 Defined cases: a NULL or empty text is a document holding just the end token;
 repeated rows are packed as often as they occur; an empty table gives no rows;
@@ -28,15 +32,19 @@ from pyspark.sql import functions as F
 from basketry.llm.storage import staged
 from basketry.llm.words import WordReader, Words, slices
 
-PIECE_SCHEMA = ("doc_id {id}, piece int, start long, length long, ids_crc32 long, "
-                "ids array<int>, task int, row long")
-PLACE_SCHEMA = "task int, row long, sequence_id long, offset long"
+PIECE_SCHEMA = ("doc_id {id}, piece int, start long, length long, ids_crc32 long, ids array<int>, "
+                "sequence_id long, offset long, row long, loose boolean")
+PLACE_SCHEMA = "row long, sequence_id long, offset long"
 
-# Pieces that one task packs together: enough for sequences to fill up (at most
-# one of some hundred stays part-empty), few enough to hold in memory.
-GROUP_PIECES = 4000
+# Sequences that a task fills at a time: enough to fill up, few enough to hold in
+# memory. One in LOOSE_SHARE of them, the emptiest, is packed again.
+GROUP_SEQUENCES = 256
+LOOSE_SHARE = 32
 CACHED_WORDS = 300_000
 
+# How much room for tokens, documents and attention cost counts in the choice of a sequence.
+WEIGHTS = (1.0, 1.0, 1.0)
+
 
 class WordTokenizer:
     """Token ids of words under a word-level BPE vocabulary file.
@@ -78,6 +86,8 @@ class WordTokenizer:
             return self.whole.encode(word, add_special_tokens=False).ids
         if word.isascii():
             word = word.lower()
+        elif any(map(unicodedata.combining, word)):  # their order depends on the Unicode version
+            return self.whole.encode(word, add_special_tokens=False).ids
         else:  # letter by letter: lower case does not depend on the neighbours
             word = "".join(c.lower() for c in unicodedata.normalize("NFC", word))
         ids = []
@@ -110,46 +120,13 @@ class WordTokenizer:
         return pool[place], counts
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1,
-                 id_col: str = "doc_id", text_col: str = "text",
-                 keep_ids: bool = True) -> DataFrame:
-    """Token ids of every whole text, cut only where it exceeds ``capacity``.
-
-    ``tokenizer_file`` is read once by the caller's process. Columns: ``doc_id,
-    piece`` (from 0), ``start`` (ids before it), ``length, ids_crc32`` (of
-    little-endian 32-bit ids), ``ids`` (NULL without ``keep_ids``), and
-    ``task, row``, which number the rows.
-    """
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    with open(tokenizer_file, encoding="utf-8") as file:
-        spec = docs.sparkSession.sparkContext.broadcast(file.read())
-    kind = docs.schema["doc_id"].dataType.simpleString()
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, tokenizer, made = WordReader(), WordTokenizer(spec.value), 0
-        task = TaskContext.get().partitionId()
-        for part in (s for batch in batches for s in slices(batch)):
-            words = reader.read(part["text"])
-            ids, counts = tokenizer.encode(words)
-            before = np.append(0, np.cumsum(counts))[words.first]
-            ids = np.insert(ids, before[1:], end_id).astype("<u4")
-            begin = before + np.arange(len(before))
-            rows = []
-            for doc in range(part.num_rows):
-                for piece, at in enumerate(range(begin[doc], begin[doc + 1], capacity)):
-                    held = ids[at:min(at + capacity, begin[doc + 1])]
-                    rows.append((doc, piece, at - begin[doc], len(held), zlib.crc32(held),
-                                 held.astype(np.int32) if keep_ids else None))
-            doc, piece, start, length, crc, held = zip(*rows)
-            yield pa.RecordBatch.from_arrays([
-                part["doc_id"].take(pa.array(doc)), pa.array(piece, pa.int32()),
-                pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64()),
-                pa.array(held, pa.list_(pa.int32())), pa.array([task] * len(rows), pa.int32()),
-                pa.array(range(made, made + len(rows)), pa.int64()),
-            ], ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "task", "row"])
-            made += len(rows)
-
-    return docs.mapInArrow(cut, PIECE_SCHEMA.format(id=kind))
+def cut_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
+    """Pieces of documents of these lengths: document, number, start and length."""
+    count = -(-lengths // capacity)
+    doc = np.repeat(np.arange(len(lengths)), count)
+    piece = np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)
+    start = piece * capacity
+    return doc, piece, start, np.minimum(lengths[doc] - start, capacity)
 
 
 def best_fit(lengths: np.ndarray, capacity: np.ndarray, weights: np.ndarray,
@@ -191,39 +168,77 @@ def best_fit(lengths: np.ndarray, capacity: np.ndarray, weights: np.ndarray,
     return sequence, offset
 
 
-def pack(pieces: DataFrame, capacity: int = 4096, max_documents: int | None = None,
-         max_attention: int | None = None, weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
-         rule: str = "norm") -> DataFrame:
-    """Add to every piece its ``sequence_id`` and its gapless ``offset`` there.
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1,
+                   max_documents: int | None = None, max_attention: int | None = None,
+                   weights: tuple[float, float, float] = WEIGHTS, rule: str = "norm",
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Tokenize documents, each with ``end_id`` after it, and pack them into sequences.
 
-    ``pieces`` are stored rows of ``token_pieces``. Unless given, the limits on
-    documents and attention cost are those that a full sequence cannot exceed.
-    Pieces are dealt evenly over groups of a fixed size, each packed by one task.
+    Columns: ``doc_id, piece`` (from 0), ``start`` (ids before it), ``length,
+    ids_crc32`` (of little-endian 32-bit ids), ``ids``, ``sequence_id`` and the
+    gapless ``offset`` there: a sequence is the ``ids`` of its pieces in this order.
+    Unless given, the limits on documents and attention cost are those that a full
+    sequence cannot exceed. ``tokenizer_file`` is read once by the caller's process.
     """
-    limits = np.array([capacity, max_documents or capacity, max_attention or capacity ** 2],
-                      dtype=float)
-    groups = max(1, -(-pieces.count() // GROUP_PIECES))
-
-    def fill(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["task", "row"])  # the same order on every run
-        sequence, rows["offset"] = best_fit(rows["length"].to_numpy(), limits,
-                                            np.array(weights), rule)
-        rows["sequence_id"] = (int(key[0]) << 32) + sequence
-        return rows[["task", "row", "sequence_id", "offset"]]
-
-    group = F.pmod(F.xxhash64("task", "row"), F.lit(groups))
-    # Groups are small but take long to pack: no merging of small partitions.
-    places = (pieces.select("task", "row", "length", group.alias("group")).repartition(groups, "group")
-              .groupBy("group").applyInPandas(fill, PLACE_SCHEMA))
-    # Only lengths travel to the packing; the ids meet their places afterwards.
-    return pieces.join(places, ["task", "row"]).drop("task", "row")
-
-
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096,
-                   end_id: int = 1) -> DataFrame:
-    """Tokenize ``doc_id, text`` and pack it with the default limits.
-
-    A sequence is the ``ids`` of its pieces in the order of their ``offset``.
-    """
-    pieces = staged(token_pieces(docs, tokenizer_file, capacity, end_id), "pieces")
-    return pack(pieces, capacity)
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    with open(tokenizer_file, encoding="utf-8") as file:
+        spec = docs.sparkSession.sparkContext.broadcast(file.read())
+    limits = np.array([capacity, max_documents or capacity, max_attention or capacity ** 2], dtype=float)
+    group_tokens = GROUP_SEQUENCES * capacity
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, tokenizer = WordReader(), WordTokenizer(spec.value)
+        first_row = first_sequence = TaskContext.get().partitionId() << 40
+
+        def placed(held: list[tuple]) -> pa.RecordBatch:
+            nonlocal first_row, first_sequence
+            doc_id = pa.concat_arrays([names for names, *_ in held])
+            ids, piece, start, length = (np.concatenate(part) for part in list(zip(*held))[1:])
+            ends = np.cumsum(length)
+            crc = [zlib.crc32(ids[end - size:end]) for end, size in zip(ends.tolist(), length.tolist())]
+            sequence, offset = best_fit(length, limits, np.array(weights), rule)
+            filled = np.bincount(sequence, weights=length)
+            emptiest = np.argsort(filled, kind="stable")[:-(-len(filled) // LOOSE_SHARE)]
+            row = first_row + np.arange(len(length))
+            columns = [doc_id, pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
+                       pa.array(crc, pa.int64()),
+                       pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids.view(np.int32)),
+                       pa.array(first_sequence + sequence), pa.array(offset), pa.array(row),
+                       pa.array(np.isin(sequence, emptiest))]
+            first_row += len(length)
+            first_sequence += len(filled)
+            return pa.RecordBatch.from_arrays(columns, [
+                "doc_id", "piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset", "row", "loose"])
+
+        held, tokens = [], 0
+        for part in (s for batch in batches for s in slices(batch)):
+            words = reader.read(part["text"])
+            ids, counts = tokenizer.encode(words)
+            before = np.append(0, np.cumsum(counts))[words.first]
+            ids = np.insert(ids, before[1:], end_id).astype("<u4")
+            doc, *pieces = cut_lengths(np.diff(before) + 1, capacity)
+            held.append((part["doc_id"].take(pa.array(doc)), ids, *pieces))
+            tokens += len(ids)
+            if tokens >= group_tokens:
+                yield placed(held)
+                held, tokens = [], 0
+        if held:
+            yield placed(held)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    pieces = staged(docs.mapInArrow(fill, PIECE_SCHEMA.format(id=kind)), "pieces")
+    loose = pieces.where("loose").select("row", "length")
+    groups = -(-(loose.agg(F.sum("length")).first()[0] or 1) // group_tokens)
+
+    def refill(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("row")  # the same order on every run
+        sequence, rows["offset"] = best_fit(rows["length"].to_numpy(), limits, np.array(weights), rule)
+        # Sequences of the first round have numbers from 0 on.
+        rows["sequence_id"] = -1 - (int(key[0]) << 32) - sequence
+        return rows[["row", "sequence_id", "offset"]]
+
+    group = F.pmod(F.xxhash64("row"), F.lit(groups)).alias("group")
+    places = (loose.select("row", "length", group).repartition(groups, "group")
+              .groupBy("group").applyInPandas(refill, PLACE_SCHEMA))
+    again = pieces.where("loose").drop("sequence_id", "offset").join(places, "row")
+    return pieces.where("not loose").unionByName(again).drop("row", "loose")

@@ -151,6 +151,29 @@ def test_packing_keeps_every_token(docs, texts):
         assert sum(n for _, n in held) <= 512
 
 
+def test_packing_fills_sequences(spark, monkeypatch):
+    # Made-up short texts; small groups leave many part-empty sequences to pack again.
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.range(3000).selectExpr("id doc_id", "repeat('ab ', cast(5 + id % 25 as int)) text").repartition(3)
+    monkeypatch.setattr(packing, "GROUP_SEQUENCES", 8)
+    rows = packing.pack_documents(docs, path, capacity=512).drop("ids").collect()
+    assert len(rows) == 3000
+    sequences = collections.defaultdict(int)
+    for r in rows:
+        sequences[r.sequence_id] += r.length
+    assert max(sequences.values()) <= 512
+    assert len(sequences) <= 1.03 * sum(sequences.values()) / 512 + 1
+    assert packing.pack_documents(docs.limit(0), path).count() == 0
+
+
+def test_ids_of_combining_marks():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = packing.WordTokenizer(file.read())
+    # The first two have an order among marks only since recent Unicode versions.
+    for word in ("a\u09fe\u0320", "\u0c3c\u0323b", "e\u0301", "\u1e69", "s\u0307\u0323", "\uac01", "\u1100\u1161"):
+        assert tokenizer.encode_word(word) == tokenizer.whole.encode(word, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit_respects_every_capacity(rule):
     lengths = np.random.default_rng(1).integers(1, 100, 500)
