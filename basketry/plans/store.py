@@ -32,8 +32,10 @@ from basketry.sources import sinks
 from basketry.sources.store_layout import StoredTables
 from basketry.sources.event_log import event_log_from
 from basketry.sources.pairs import read_pair_export as parse_pair_export
+from basketry.sources.pairs import read_pair_files
 from basketry.sources.profiles import (
     PROFILE_SCHEMA,
+    read_profile_files,
 )
 from basketry.sources.profiles import (
     read_profile_exports as parse_profile_exports,
@@ -168,3 +170,17 @@ def profile_store_load_job(spark: SparkSession, folder: str, store: str | None =
     pairs = parse_pair_export(pair_rows(spark, folder)).select("item_a", "item_b", "count")
     rows = StoredTables(spark, store).publish({"user_profiles": profiles, "cooccurrence": pairs})
     return _rows_written(spark, list(rows.items()))
+
+
+def load_export_files(spark: SparkSession, profiles: str, pairs: str, store: str | None = None) -> DataFrame:
+    """Replace both stored tables with what export files hold; returns all stored rows.
+
+    ``profiles`` is a folder of profile exports, ``pairs`` the pair-count CSV. Any
+    malformed record or repeated key leaves the stored tables as they were.
+    """
+    tables = StoredTables(spark, store)
+    tables.publish({"user_profiles": read_profile_files(spark, profiles).select("user_id", "top_products"),
+                    "cooccurrence": read_pair_files(spark, pairs)})
+    stored = tables.read("user_profiles").withColumn("collection", F.lit("user_profiles")).unionByName(
+        tables.read("cooccurrence").withColumn("collection", F.lit("cooccurrence")), allowMissingColumns=True)
+    return stored.select("collection", "user_id", "top_products", "item_a", "item_b", "count")

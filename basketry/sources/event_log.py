@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.functions.columns import blank_as_null
+from basketry.sources.splits import read_quoted_csv
 
 CORE_COLUMNS = ("session_id", "user_id", "product_id", "event_type")
 
@@ -43,16 +44,10 @@ def event_log_from(raw: DataFrame) -> DataFrame:
 
 
 def read_event_log(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Read a log file or folder; CSV is read with its header, all as strings."""
+    """Read a log file or folder; CSV is read by many tasks, with its header, all as strings."""
     fmt = fmt or ("csv" if path.rstrip("/").lower().endswith(".csv") else "parquet")
     if fmt == "csv":
-        raw = (spark.read
-               .option("header", True)
-               .option("inferSchema", False)
-               .option("escape", '"')
-               .option("multiLine", True)
-               .option("mode", "PERMISSIVE")
-               .csv(path))
+        raw = read_quoted_csv(spark, path)
     else:
         raw = spark.read.format(fmt).load(path)
     return event_log_from(raw)

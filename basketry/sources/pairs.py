@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.sources.splits import read_quoted_csv
+
 # A whole number with optional surrounding white space and leading zeros.
 _WHOLE_NUMBER = r"^\s*[0-9]+\s*$"
 
@@ -36,3 +38,8 @@ def read_pair_export(rows: DataFrame) -> DataFrame:
         F.col("product_2").alias("item_b"),
         checked.cast("bigint").alias("count"),
     )
+
+
+def read_pair_files(spark: SparkSession, path: str) -> DataFrame:
+    """The pair counts of headered CSV files, under the rules of :func:`read_pair_export`."""
+    return read_pair_export(read_quoted_csv(spark, path, mode="FAILFAST"))

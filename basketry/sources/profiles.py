@@ -8,10 +8,12 @@ own several documents; the latest load wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.sources.splits import file_pieces, first_pieces, json_array_objects
+
 ENTRY_TYPE = T.StructType([
     T.StructField("product_id", T.StringType()),
     T.StructField("score", T.LongType()),
@@ -78,7 +80,10 @@ def read_profile_exports(lines: DataFrame) -> DataFrame:
     from_arrays = arrays.select(
         "export_file",
         F.explode(_only(F.col("doc"), T.ArrayType(PROFILE_OBJECT_TYPE))).alias("p"))
-    objects = from_lines.unionByName(from_arrays)
+    return _checked_profiles(from_lines.unionByName(from_arrays))
+
+
+def _checked_profiles(objects: DataFrame) -> DataFrame:
     return objects.select(
         "export_file",
         F.coalesce(F.col("p.user_id"), F.raise_error(F.concat(
@@ -87,6 +92,28 @@ def read_profile_exports(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_profile_files(spark: SparkSession, path: str) -> DataFrame:
+    """The profiles of export files read by path: ``export_file, user_id, top_products``.
+
+    The layouts and rules are those of :func:`read_profile_exports`. Both kinds of
+    file are read by as many tasks as they have splits, however large a file is.
+    """
+    layouts = first_pieces(file_pieces(spark, path, "}")).select(
+        "file", F.regexp_like("first", F.lit(_ARRAY_START)).alias("is_array")).collect()
+    arrays = [row.file for row in layouts if row.is_array]
+    others = [row.file for row in layouts if not row.is_array]
+    parsed = lambda files: files.select(F.col("file").alias("export_file"),
+                                        _only(F.col("text"), PROFILE_OBJECT_TYPE).alias("p"))
+    objects = spark.createDataFrame([], T.StructType([
+        T.StructField("export_file", T.StringType()), T.StructField("p", PROFILE_OBJECT_TYPE)]))
+    if arrays:
+        objects = objects.unionByName(parsed(json_array_objects(spark, arrays)))
+    if others:
+        lines = file_pieces(spark, others, "\n").where(~F.regexp_like("text", F.lit(_BLANK_LINE)))
+        objects = objects.unionByName(parsed(lines))
+    return _checked_profiles(objects)
+
+
 def read_stored_profiles(docs: DataFrame) -> DataFrame:
     """Every stored document as stored, except that a NULL list reads as empty."""
     return docs.select(
