@@ -80,16 +80,26 @@ def top_holders(holders: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def interested_users(profiles: DataFrame, requests: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Each request's top ``k`` interested users: ``request_id, product_id, rank, user_id, score``."""
-    top = top_holders(product_holders(profiles), k)
-    return (requests.select("request_id", "product_id").join(top, "product_id")
+    """Each request's top ``k`` interested users: ``request_id, product_id, rank, user_id, score``.
+
+    Only holders of requested products are ranked.
+    """
+    held = product_holders(profiles).join(requests.select("product_id").distinct(), "product_id", "left_semi")
+    return fans_of_requested(top_holders(held, k), requests)
+
+
+def fans_of_requested(fans: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows of a :func:`top_holders` table for each request's product."""
+    return (requests.select("request_id", "product_id").join(fans, "product_id")
             .select("request_id", "product_id", "rank", "user_id", "score"))
 
 
 def lookup_answers(profiles: DataFrame, partners: DataFrame, requests: DataFrame,
-                   k: int = TOP_K) -> DataFrame:
+                   k: int = TOP_K, fans: DataFrame | None = None) -> DataFrame:
     """All four request kinds in one table: ``request_id, rank, answer, value, campaign_flag``.
 
+    ``fans`` is a :func:`top_holders` table; without it, it is made from ``profiles``.
+
     Profile entries with a NULL product id are dropped before numbering.
     Kinds other than the four give no rows.
     """
@@ -106,7 +116,9 @@ def lookup_answers(profiles: DataFrame, partners: DataFrame, requests: DataFrame
     together = bought_together(partners, reqs.where(F.col("k") == "bought_together")).select(
         "request_id", "rank", F.col("other_product").alias("answer"),
         F.col("count").alias("value"), F.lit(None).cast("string").alias("campaign_flag"))
-    interested = interested_users(clean, reqs.where(F.col("k") == "interested_users"), k).select(
+    curious = reqs.where(F.col("k") == "interested_users")
+    found = interested_users(clean, curious, k) if fans is None else fans_of_requested(fans, curious)
+    interested = found.select(
         "request_id", "rank", F.col("user_id").alias("answer"),
         F.col("score").alias("value"), F.lit(None).cast("string").alias("campaign_flag"))
     return recommend.unionByName(discount).unionByName(together).unionByName(interested)

@@ -19,7 +19,7 @@ from basketry.operators import affinity as A
 from basketry.operators import baskets as B
 from basketry.operators import recovery as V
 from basketry.plans.common import shop_log, stored_profiles
-from basketry.session import work_folder
+from basketry.session import work_folder, written_once
 from basketry.sources import sinks
 from basketry.sources.profiles import PROFILE_SCHEMA
 from basketry.sources.store_layout import StoredTables
@@ -83,8 +83,9 @@ def run_market_basket(spark: SparkSession, log: DataFrame, out: str,
                       top_pair_count: int = 100, top_product_count: int = 20) -> DataFrame:
     """Baskets, pair counts and the top lists, written below ``out``.
 
-    Writes ``top_products`` (CSV and JSON Lines), ``top_pairs`` (CSV and a
-    JSON array), ``stats`` (one JSON object) and returns the top pairs.
+    Writes ``pair_counts`` (Parquet, every pair), ``top_products`` (CSV and
+    JSON Lines), ``top_pairs`` (CSV and a JSON array), ``stats`` (one JSON
+    object) and returns the top pairs.
     """
     core = log.select("session_id", "product_id", "event_type")
     baskets = B.session_baskets(B.purchase_events(core))
@@ -92,7 +93,8 @@ def run_market_basket(spark: SparkSession, log: DataFrame, out: str,
         top_products = B.top_basket_products(baskets, top_product_count)
         sinks.write_csv(top_products, f"{out}/top_products_csv", files=1)
         sinks.write_json_lines(top_products, f"{out}/top_products_json", files=1)
-        top = B.top_pairs(B.pair_counts(baskets), top_pair_count)
+        sinks.write_parquet(B.pair_counts(baskets), f"{out}/pair_counts")
+        top = B.top_pairs(spark.read.schema(PAIR_SCHEMA).parquet(f"{out}/pair_counts"), top_pair_count)
         sinks.write_csv(top, f"{out}/top_pairs_csv", files=1)
         written = sinks.read_csv(spark, f"{out}/top_pairs_csv", PAIR_SCHEMA)
         sinks.write_top_list_json_array(
@@ -157,25 +159,23 @@ def run_recovery_outcomes(spark: SparkSession, log: DataFrame, profiles: DataFra
     return outcomes.select("user_id", "product_id", "campaign_flag", "abandoned_at", "recovered_at")
 
 
-def run_clickstream_refresh(spark: SparkSession, log: DataFrame, out: str) -> DataFrame:
+def run_clickstream_refresh(spark: SparkSession, log: DataFrame, out: str,
+                            store: str | None = None) -> DataFrame:
     """All three jobs on one read of the log, publishing full stored tables.
 
     Order: market basket, user affinity, publish every pair count and every
     profile (no export cap, keys checked first), then cart recovery against
-    the freshly published profiles. Rerunning on the same log rewrites the
-    same tables.
+    the freshly published profiles. The tables replace those of the lasting
+    store unless ``store`` names another folder. Rerunning on the same log
+    gives the same tables.
     """
-    stored = StoredTables(spark, f"{out}/store")
-    core = log.select("session_id", "user_id", "product_id", "event_type")
-    with persisted(core):
-        run_market_basket(spark, core, f"{out}/basket")
-        baskets = B.session_baskets(B.purchase_events(core))
-        pairs = B.pair_counts(baskets).select(F.col("product_1").alias("item_a"),
-                                              F.col("product_2").alias("item_b"), "count")
-        profiles = run_user_affinity(spark, core, f"{out}/affinity")
-        stored.publish({"cooccurrence": pairs, "user_profiles": profiles})
-        fresh = stored.read("user_profiles")
-        return run_cart_recovery(spark, core, fresh, f"{out}/recovery")
+    stored = StoredTables(spark, store)
+    core = written_once(log.select("session_id", "user_id", "product_id", "event_type"), "core-log")
+    run_market_basket(spark, core, f"{out}/basket")
+    pairs = spark.read.schema(PAIR_SCHEMA).parquet(f"{out}/basket/pair_counts")
+    profiles = run_user_affinity(spark, core, f"{out}/affinity")
+    stored.publish({"cooccurrence": pairs.toDF("item_a", "item_b", "count"), "user_profiles": profiles})
+    return run_cart_recovery(spark, core, stored.read("user_profiles"), f"{out}/recovery")
 
 
 def market_basket_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,22 +3,35 @@
 A publish writes every table as a new version beside the old one and checks the
 written copies. Only then does one small file name the new versions as current,
 all at once. Whatever fails before leaves the previous tables as they were.
+
+A table that is looked up by a key can be laid out in parts by that key's hash:
+a lookup then opens only the parts that hold requested keys.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from basketry.session import checkpoint_root
+from basketry.session import checkpoint_root, written_once
 from basketry.sources.sinks import DuplicateKeyError, duplicate_keys
 
-KEYS = {"user_profiles": ("user_id",), "cooccurrence": ("item_a", "item_b")}
+KEYS = {"user_profiles": ("user_id",), "cooccurrence": ("item_a", "item_b"),
+        "product_partners": ("product_id", "rank"), "product_fans": ("product_id", "rank")}
+PART = "key_part"
+PART_ROWS = 200_000
+VERSION_SCHEMA = "at long, name string, path string, part_key string, parts int, fields string"
+
+
+def part_of(key: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias(PART)
 
 
 class StoredTables:
@@ -28,32 +41,58 @@ class StoredTables:
         self.spark = spark
         self.root = (root or f"{checkpoint_root(spark)}/store").rstrip("/")
 
-    def publish(self, tables: Mapping[str, DataFrame],
-                keys: Mapping[str, Sequence[str]] = KEYS) -> dict[str, int]:
-        """Replace the named tables together; return the rows stored in each."""
+    def publish(self, tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]] = KEYS,
+                lookups: Mapping[str, str] | None = None, part_rows: int = PART_ROWS) -> dict[str, int]:
+        """Replace the named tables together; return the rows stored in each.
+
+        ``lookups`` names the column by which a table is laid out, in parts of
+        about ``part_rows`` rows.
+        """
         rows, versions = {}, []
         for name, table in tables.items():
-            path = f"{self.root}/{name}/{uuid.uuid4().hex}"
-            table.write.parquet(path)
+            path, parts, part_key = f"{self.root}/{name}/{uuid.uuid4().hex}", None, (lookups or {}).get(name)
+            if part_key:
+                table = written_once(table, name)
+                parts = -(-table.count() // part_rows) or 1
+                (table.withColumn(PART, part_of(part_key, parts)).repartition(PART)
+                 .sortWithinPartitions(PART, part_key).write.partitionBy(PART).parquet(path))
+            else:
+                table.write.parquet(path)
             written = self.spark.read.schema(table.schema).parquet(path)
             if not duplicate_keys(written, keys[name]).isEmpty():
                 raise DuplicateKeyError(f"refusing to publish {name}: repeated {', '.join(keys[name])}")
             rows[name] = written.count()
-            versions.append((time.time_ns(), name, path))
-        self.spark.createDataFrame(versions, "at long, name string, path string").coalesce(1) \
+            versions.append((time.time_ns(), name, path, part_key, parts, table.schema.json()))
+        self.spark.createDataFrame(versions, VERSION_SCHEMA).coalesce(1) \
             .write.mode("append").json(f"{self.root}/current")
         return rows
 
-    def read(self, name: str) -> DataFrame:
-        """The current version of a table."""
+    def _current(self, name: str) -> Row:
         try:
-            versions = self.spark.read.schema("at long, name string, path string").json(
-                f"{self.root}/current")
+            versions = self.spark.read.schema(VERSION_SCHEMA).json(f"{self.root}/current")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             raise LookupError(f"no table was published below {self.root}") from error
-        path = versions.where(F.col("name") == name).agg(F.max_by("path", "at")).first()[0]
-        if path is None:
+        version = versions.where(F.col("name") == name).orderBy(F.desc("at")).first()
+        if version is None:
             raise LookupError(f"{name} was not published below {self.root}")
-        return self.spark.read.parquet(path)
+        return version
+
+    def read(self, name: str) -> DataFrame:
+        """The current version of a table."""
+        return self.spark.read.parquet(self._current(name).path).drop(PART)
+
+    def holding(self, name: str, requested: DataFrame) -> DataFrame:
+        """The parts of a table that may hold the keys in ``requested``'s only column.
+
+        The key column is the one that the table is laid out by. Other parts are
+        not opened.
+        """
+        version = self._current(name)
+        wanted = requested.toDF(version.part_key).dropna().select(part_of(version.part_key, version.parts))
+        # At most as many numbers as the table has parts.
+        parts = [row[0] for row in wanted.distinct().collect()]
+        fields = StructType.fromJson(json.loads(version.fields)).add(PART, "int")
+        table = self.spark.read.schema(fields).parquet(version.path)
+        return table.where(F.col(PART).isin(parts) if parts else F.lit(False)).drop(PART)

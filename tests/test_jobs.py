@@ -10,6 +10,7 @@ import pytest
 
 from basketry.plans.common import shop_log, stored_profiles
 from basketry.plans.jobs import (
+    clickstream_refresh_job,
     run_cart_recovery,
     run_clickstream_refresh,
     run_market_basket,
@@ -72,8 +73,20 @@ def test_cart_recovery_outputs(spark, log, tmp_path):
 
 
 def test_refresh_is_repeatable(spark, log, tmp_path):
-    first = sorted(map(tuple, run_clickstream_refresh(spark, log, str(tmp_path / "a")).collect()))
-    second = sorted(map(tuple, run_clickstream_refresh(spark, log, str(tmp_path / "b")).collect()))
-    assert first == second and first
-    stored = StoredTables(spark, str(tmp_path / "a" / "store")).read("user_profiles")
+    store = str(tmp_path / "store")
+    refresh = lambda name: sorted(map(tuple, run_clickstream_refresh(spark, log, str(tmp_path / name), store).collect()))
+    stored = lambda: [sorted(map(str, StoredTables(spark, store).read(n).collect()))
+                      for n in ("user_profiles", "cooccurrence")]
+    first = refresh("a")
+    tables = stored()
+    assert refresh("b") == first and first
+    assert stored() == tables and all(tables)
+    stored = StoredTables(spark, store).read("user_profiles")
     assert stored.count() == stored.select("user_id").distinct().count()
+
+
+def test_refresh_publishes_to_the_lasting_store(spark, folder_small):
+    campaign = clickstream_refresh_job(spark, folder_small)
+    tables = StoredTables(spark)
+    assert tables.read("user_profiles").count() > 0 and tables.read("cooccurrence").count() > 0
+    assert campaign.count() > 0
