@@ -93,6 +93,6 @@ class StoredTables:
         wanted = requested.toDF(version.part_key).dropna().select(part_of(version.part_key, version.parts))
         # At most as many numbers as the table has parts.
         parts = [row[0] for row in wanted.distinct().collect()]
-        fields = StructType.fromJson(json.loads(version.fields)).add(PART, "int")
+        fields = StructType.fromJson(json.loads(version.fields)).add(PART, "integer")
         table = self.spark.read.schema(fields).parquet(version.path)
         return table.where(F.col(PART).isin(parts) if parts else F.lit(False)).drop(PART)
