@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from basketry.sources.event_log import event_log_from
@@ -79,9 +80,10 @@ def summed_deltas(batches: DataFrame, keys: Sequence[str], delta: str = "delta",
     return batches.groupBy(*keys).agg(F.sum(delta).cast("bigint").alias(name))
 
 
-def run_until_caught_up(writer_factory: Callable[[], object]) -> None:
-    """Start a query that processes everything available now, then stops."""
+def run_until_caught_up(writer_factory: Callable[[], object]) -> StreamingQuery:
+    """Run a query that processes everything available now, and return it stopped."""
     query = writer_factory().trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query

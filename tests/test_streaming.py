@@ -12,9 +12,11 @@ from basketry.operators import recovery as V
 from basketry.sources.event_log import event_log_from
 from basketry.streaming import (
     current_campaign,
+    current_open_carts,
     current_pair_counts,
     current_profiles,
     current_scores,
+    run_expiring_recovery_stream,
     run_pair_stream,
     run_profile_stream,
     run_recovery_stream,
@@ -82,3 +84,28 @@ def test_stream_in_rounds_equals_batch(spark, tmp_path, whole_log, kind):
         got = current_campaign(spark, state, profiles)
         want = V.classify_abandoners(V.unique_abandonments(V.abandoned_carts(whole_log)), profiles)
     assert _sorted(got.select(*want.columns)) == _sorted(want)
+
+
+def test_sessions_are_forgotten_after_four_days(spark, tmp_path):
+    source, state = str(tmp_path / "in"), str(tmp_path / "state")
+    # Made-up arrivals, in hours. s1 buys in time, s2 exactly 96 hours after its cart, s3 an hour too
+    # late, s4 before its cart; s5 never. Some rows repeat, also across batches.
+    rounds = [
+        [(0, "s1", "u1", "A", "cart"), (0, "s1", "u1", "A", "cart"), (1, "s2", "u1", "B", "cart"),
+         (2, "s3", "u1", "C", "cart"), (2, "s5", "u2", "A", "cart"), (3, "s4", None, None, "purchase")],
+        [(3, "s5", "u2", "A", "cart"), (50, "s1", None, "Z", "purchase"), (50, "s1", "u1", "A", "cart"),
+         (90, "s4", "u3", "D", "cart"), (97, "s2", "u9", None, "purchase"), (99, "s3", "u1", "C", "purchase")],
+        [(99, "s3", "u1", "C", "purchase"), (100, "s4", "u3", "E", "cart"), (300, "s6", "u4", "A", "cart")],
+        [(600, "s7", "u4", "B", "view"), (600, "s7", "u4", "B", "cart")],
+    ]
+    seen, held = [], []
+    for index, rows in enumerate(rounds):
+        stamped = [(s, u, p, e, None, None, T0 + timedelta(hours=at), None) for at, s, u, p, e in reversed(rows)]
+        spark.createDataFrame(stamped, LOG_SCHEMA).coalesce(1).write.parquet(f"{source}/round={index}")
+        held.append(run_expiring_recovery_stream(spark, source, state))
+        seen.append(_sorted(current_open_carts(spark, state)))
+    assert seen[0] == [("u1", "A"), ("u1", "B"), ("u1", "C"), ("u2", "A")]
+    assert seen[1] == [("u1", "C"), ("u2", "A")]
+    assert seen[2] == [("u1", "C"), ("u2", "A"), ("u3", "E"), ("u4", "A")]
+    assert seen[3] == [("u1", "C"), ("u2", "A"), ("u3", "E"), ("u4", "A"), ("u4", "B")]
+    assert held[0] == 5 and held[-1] == 1  # only the newest session is left in state
