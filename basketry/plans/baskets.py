@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import baskets as B
+from basketry.operators.bundles import frequent_bundles
 from basketry.plans.common import LOG_SQL, PURCHASES, shop_log
+from basketry.session import written_once
 from basketry.sources.tables import load
 
 _PURCHASES = LOG_SQL + """,
@@ -153,3 +155,10 @@ def cooccurrence_components(spark: SparkSession, folder: str) -> DataFrame:
     edges = B.basket_links(baskets_of(spark, folder))
     return connected_components(edges, "product_1", "product_2").select(
         F.col("node").alias("product_id"), "component_id")
+
+
+def product_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of three and more products that at least 2 baskets and 0.01% of all hold."""
+    baskets = written_once(B.session_baskets(B.purchase_events(shop_log(spark, folder, *PURCHASES)))
+                           .where("session_id is not null"), "baskets")
+    return frequent_bundles(baskets, max(2, -(-baskets.count() // 10_000)))
