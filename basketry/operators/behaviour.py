@@ -77,3 +77,34 @@ def product_funnel(log: DataFrame) -> DataFrame:
         "product_id", "viewed_sessions", "carted_sessions", "purchased_sessions",
         rate("view_cart", "viewed_sessions").alias("view_to_cart_rate"),
         rate("cart_purchase", "carted_sessions").alias("cart_to_purchase_rate"))
+
+
+def last_touches(log: DataFrame) -> DataFrame:
+    """Each purchase with the user's last view or cart of the product before it.
+
+    ``user_id, product_id, purchased_at, touch_type, touched_at``, one row for each
+    distinct purchase time; the touch may be any time back, and a cart wins over a
+    view at the same time. Events without user, product or time are left out.
+
+    Events are put in order within a day only; what was the last touch is then
+    carried over from day to day. So a user's many events of one product are
+    spread over tasks too.
+    """
+    at = F.unix_micros("event_time")
+    touched = F.when(F.col("event_type").isin("view", "cart"), F.struct(at.alias("at"), F.col("event_type") == "cart"))
+    moments = (log.where(F.col("event_type").isin("view", "cart", "purchase"))
+               .dropna(subset=["user_id", "product_id", "event_time"])
+               .groupBy("user_id", "product_id", at.alias("at"))
+               .agg(F.max(touched.cast("struct<at:bigint,cart:boolean>")).alias("touch"),
+                    F.bool_or(F.col("event_type") == "purchase").alias("bought"))
+               .withColumn("day", F.floor(F.col("at") / (24 * 3600 * 1_000_000))))
+    product, before = ["user_id", "product_id"], (Window.unboundedPreceding, -1)
+    days = moments.groupBy(*product, "day").agg(F.max("touch").alias("last")).select(
+        *product, "day", F.max("last").over(
+            Window.partitionBy(*product).orderBy("day").rowsBetween(*before)).alias("carried"))
+    same_day = F.max("touch").over(Window.partitionBy(*product, "day").orderBy("at").rowsBetween(*before))
+    found = moments.withColumn("same_day", same_day).where("bought").join(days, [*product, "day"]).withColumn(
+        "touch", F.coalesce("same_day", "carried"))
+    return found.select(*product, F.timestamp_micros("at").alias("purchased_at"),
+                        F.when(F.col("touch.cart"), "cart").when(~F.col("touch.cart"), "view").alias("touch_type"),
+                        F.timestamp_micros("touch.at").alias("touched_at"))

@@ -50,6 +50,21 @@ SELECT product_id, count_if(viewed)::BIGINT, count_if(carted)::BIGINT, count_if(
 FROM visits GROUP BY product_id
 """
 
+LAST_TOUCH_BEFORE_PURCHASE_SQL = """
+WITH events AS (
+  SELECT DISTINCT user_id, product_id, event_type, event_time FROM shop_log
+  WHERE user_id <> '' AND product_id <> '' AND event_time IS NOT NULL),
+found AS (
+  SELECT p.user_id, p.product_id, p.event_time AS purchased_at,
+         max({'at': t.event_time, 'is_cart': t.event_type = 'cart'}) FILTER (t.event_time IS NOT NULL) AS touch
+  FROM events p LEFT JOIN events t ON t.user_id = p.user_id AND t.product_id = p.product_id
+    AND t.event_type IN ('view', 'cart') AND t.event_time < p.event_time
+  WHERE p.event_type = 'purchase' GROUP BY ALL)
+SELECT user_id, product_id, purchased_at,
+       CASE WHEN touch.is_cart THEN 'cart' WHEN NOT touch.is_cart THEN 'view' END AS touch_type, touch.at AS touched_at
+FROM found
+"""
+
 
 def run_log_cleaning(raw: DataFrame, out: str) -> DataFrame:
     """Write the clean log, the rows set aside with their reasons, and the counts.
@@ -84,3 +99,8 @@ def product_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, the sessions that viewed, carted and bought it."""
     log = shop_log(spark, folder, ("view", "cart", "purchase"), ("session_id", "product_id"))
     return behaviour.product_funnel(log)
+
+
+def last_touch_before_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """What each purchase's user last did with the product before buying it, and when."""
+    return behaviour.last_touches(shop_log(spark, folder, ("view", "cart", "purchase"), ("user_id", "product_id")))

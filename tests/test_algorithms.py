@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import affinity as A
 from basketry.operators import baskets as B
-from basketry.operators.collaborative import recommend_unseen
+from basketry.operators.collaborative import dense_index, recommend_unseen
 from basketry.operators.frequent import pruned_top_pairs
 from basketry.operators.graph import connected_components
 from basketry.plans.common import shop_log
@@ -95,7 +95,7 @@ def recommendations(spark):
                 rows.append((f"u{u}", f"{group}{p}", 1 + (u + p) % 4))
     rows += [("u9", f"{g}{p}", 2) for g in ("ab", "cd") for p in range(6) if (g, p) != ("cd", 5)]
     scores = spark.createDataFrame(rows, "user_id string, product_id string, score long")
-    return scores, recommend_unseen(scores, k=3, light_limit=3, max_iter=5, rank=4)
+    return scores, recommend_unseen(scores, k=3, max_iter=5, rank=4)
 
 
 def test_recommendations_skip_engaged_products(recommendations):
@@ -131,3 +131,10 @@ def test_pairs_of_a_basket_are_all_pairs(spark):
     df = spark.createDataFrame([("s", items)], "session_id string, products array<string>")
     pairs = sorted(map(tuple, B.product_pairs(df).collect()))
     assert pairs == sorted(combinations(items, 2))
+
+
+def test_dense_index_numbers_every_value_once(spark):
+    ids = spark.range(1000).selectExpr("nullif(concat('u', id % 300), 'u7') user_id").repartition(7)
+    got = dense_index(ids, "user_id", "uid").collect()
+    assert sorted(r.uid for r in got) == list(range(299))
+    assert len({r.user_id for r in got}) == 299
