@@ -42,6 +42,9 @@ GROUP_SEQUENCES = 256
 LOOSE_SHARE = 32
 CACHED_WORDS = 300_000
 
+# Characters before the first combining mark are in normal form already.
+FIRST_MARK = "\u0300"
+
 # How much room for tokens, documents and attention cost counts in the choice of a sequence.
 WEIGHTS = (1.0, 1.0, 1.0)
 
@@ -77,21 +80,21 @@ class WordTokenizer:
                 ranks[bytes(byte[c] for c in text) + b"\xff" * (text != token)] = rank
         self.encode_part = tiktoken.Encoding(
             "words", pat_str=r"\S+", mergeable_ranks=ranks,
-            special_tokens={})._encode_single_piece
+            special_tokens={})._core_bpe.encode_single_piece
         self.known: dict[int, bytes] = {}
         self.seen_parts: dict[str, list[int]] = {}
 
     def encode_word(self, word: str) -> list[int]:
         if "<" in word and any(s in word for s in self.special):
             return self.whole.encode(word, add_special_tokens=False).ids
-        if word.isascii():
-            word = word.lower()
-        elif any(map(unicodedata.combining, word)):  # their order depends on the Unicode version
-            return self.whole.encode(word, add_special_tokens=False).ids
-        else:  # letter by letter: lower case does not depend on the neighbours
-            word = "".join(c.lower() for c in unicodedata.normalize("NFC", word))
+        if max(word) >= FIRST_MARK:
+            if any(map(unicodedata.combining, word)):  # their order depends on the Unicode version
+                return self.whole.encode(word, add_special_tokens=False).ids
+            word = unicodedata.normalize("NFC", word)
+        # Only a sigma's lower case depends on its neighbours in Python, not in the vocabulary.
+        word = "".join(c.lower() for c in word) if "Σ" in word else word.lower()
         ids = []
-        for part in self.parts.findall(word):
+        for part in [word] if word.isascii() and word.isalpha() else self.parts.findall(word):
             found = self.seen_parts.get(part)
             if found is None:
                 found = self.seen_parts[part] = self.encode_part(part.encode() + b"\xff")
@@ -104,12 +107,11 @@ class WordTokenizer:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
             self.seen_parts.clear()
-        encoded = []
-        for code, at in zip(codes.tolist(), where.tolist()):
+        encoded, data = [], words.data.tobytes()
+        for code, begin, end in zip(codes.tolist(), words.starts[where].tolist(), words.ends[where].tolist()):
             ids = self.known.get(code)
             if ids is None:
-                word = words.data[words.starts[at]:words.ends[at]].tobytes().decode()
-                ids = self.known[code] = array("I", self.encode_word(word)).tobytes()
+                ids = self.known[code] = array("I", self.encode_word(data[begin:end].decode())).tobytes()
             encoded.append(ids)
         pool = np.frombuffer(b"".join(encoded), dtype="<u4")
         counts = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)) // 4
