@@ -108,3 +108,23 @@ def last_touches(log: DataFrame) -> DataFrame:
     return found.select(*product, F.timestamp_micros("at").alias("purchased_at"),
                         F.when(F.col("touch.cart"), "cart").when(~F.col("touch.cart"), "view").alias("touch_type"),
                         F.timestamp_micros("touch.at").alias("touched_at"))
+
+
+def weekly_retention(log: DataFrame) -> DataFrame:
+    """``cohort_week, weeks_later, cohort_users, active_users, retention``.
+
+    A cohort is the users first seen in one week, from Monday 00:00 UTC. There is a row
+    for each later week in which some of them have events, and for the first.
+    """
+    # Weeks since Monday, 5 January 1970.
+    week = F.floor((F.unix_seconds("event_time") - 4 * 86400) / (7 * 86400)).cast("int")
+    weeks = (log.where((F.col("user_id") != "") & F.col("event_time").isNotNull())
+             .groupBy("user_id").agg(F.collect_set(week).alias("weeks")))
+    active = (weeks.select(F.array_min("weeks").alias("first"), F.explode("weeks").alias("week"))
+              .groupBy("first", "week").agg(F.count(F.lit(1)).alias("active_users")))
+    # All users of a cohort are active in its own week.
+    cohort = F.max(F.when(F.col("week") == F.col("first"), F.col("active_users"))).over(Window.partitionBy("first"))
+    return active.withColumn("cohort_users", cohort).select(
+        F.date_add(F.lit("1970-01-05").cast("date"), F.col("first") * 7).alias("cohort_week"),
+        (F.col("week") - F.col("first")).alias("weeks_later"), "cohort_users", "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"))

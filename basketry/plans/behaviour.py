@@ -65,6 +65,17 @@ SELECT user_id, product_id, purchased_at,
 FROM found
 """
 
+WEEKLY_RETENTION_SQL = """
+WITH weeks AS (
+  SELECT DISTINCT user_id, date_trunc('week', event_time AT TIME ZONE 'UTC')::DATE AS week FROM shop_log
+  WHERE user_id <> '' AND event_time IS NOT NULL),
+users AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM users GROUP BY cohort_week)
+SELECT cohort_week, ((week - cohort_week) // 7)::INTEGER AS weeks_later, cohort_users, count(*) AS active_users,
+       count(*) / cohort_users AS retention
+FROM weeks JOIN users USING (user_id) JOIN sizes USING (cohort_week) GROUP BY cohort_week, week, cohort_users
+"""
+
 
 def run_log_cleaning(raw: DataFrame, out: str) -> DataFrame:
     """Write the clean log, the rows set aside with their reasons, and the counts.
@@ -104,3 +115,8 @@ def product_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def last_touch_before_purchase(spark: SparkSession, folder: str) -> DataFrame:
     """What each purchase's user last did with the product before buying it, and when."""
     return behaviour.last_touches(shop_log(spark, folder, ("view", "cart", "purchase"), ("user_id", "product_id")))
+
+
+def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """For the users first seen in each week, how many return in every later one."""
+    return behaviour.weekly_retention(shop_log(spark, folder))
