@@ -4,7 +4,9 @@ Vectors are dealt over shards. A shard's graph grows in rounds: greedy searches
 from a central vector propose neighbours for a batch of vectors, and relaxed
 distance pruning keeps those that no kept neighbour is much closer to, so edges
 lead in diverse directions. A query searches every shard with a beam; exact
-distances on the original vectors rank what all shards found.
+distances on the original vectors rank what all shards found. Shards grow with the
+square root of the table, as long as they fit in memory, so that a table of a hundred
+times the size has ten times the shards to search.
 
 Equal vectors enter a graph once and carry the smallest of their ids, as many as
 any answer can need, so a vector shared by a third of all rows is no hot spot.
@@ -16,6 +18,7 @@ length only; repeated rows are candidates each; empty tables give no rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +29,12 @@ from pyspark.sql import functions as F
 
 from basketry.llm.storage import staged
 
-SHARD_VECTORS = 4000
+# Vectors in a shard per square root of all, and the bytes of a shard's vectors.
+SHARD_GROWTH = 25
+SHARD_BYTES = 256 << 20
+# Queries that are searched together, and such blocks that one task may get for a shard.
 BLOCK_QUERIES = 500
+TASK_BLOCKS = 64
 
 
 def beam_search(vectors: np.ndarray, edges: np.ndarray, start: int, queries: np.ndarray,
@@ -124,13 +131,21 @@ def build_graph(vectors: np.ndarray, degree: int = 24, beam: int = 48, relax: fl
     return edges, start
 
 
-def build_index(vectors: DataFrame, keep: int, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
-    """Graph shards of ``vec_id, embedding``, each a row; ids of equal vectors up to ``keep``."""
+def build_index(vectors: DataFrame, keep: int, shard_vectors: int | None = None) -> DataFrame:
+    """Graph shards of ``vec_id, embedding``, each a row; ids of equal vectors up to ``keep``.
+
+    ``shard_vectors`` sets how many vectors a shard has, about; by default it follows
+    from the size of the table.
+    """
     ranked = vectors.withColumn("place", F.row_number().over(
         Window.partitionBy("embedding").orderBy("vec_id"))).where(F.col("place") <= keep)
     distinct = staged(ranked.groupBy("embedding").agg(
         F.sort_array(F.collect_list("vec_id")).alias("ids")), "distinct-vectors")
-    shards = -(-distinct.count() // shard_vectors) or 1
+    count, values = distinct.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("embedding")), F.lit(0))).first()
+    if shard_vectors:
+        shards = -(-count // shard_vectors) or 1
+    else:
+        shards = max(math.ceil(math.sqrt(count) / SHARD_GROWTH), -(-8 * values // SHARD_BYTES), 1)
 
     def build(table: pa.Table) -> pa.Table:
         points = np.stack(table["embedding"].to_numpy()).astype(np.float64)
@@ -153,12 +168,20 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 128)
     """``query_id, rank, vec_id, score``: the ``k`` nearest found, the query's own id left out."""
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         points = np.stack(rows["embedding"].to_numpy()).astype(np.float64)
-        return pd.DataFrame({"length": [points.shape[1]], "query_ids": [rows["vec_id"].to_numpy()],
-                             "asked": [points.tobytes()]})
+        return pd.DataFrame({"length": [points.shape[1]], "load": [rows["block"].iloc[0] // TASK_BLOCKS],
+                             "query_ids": [rows["vec_id"].to_numpy()], "asked": [points.tobytes()]})
 
     blocks = -(-queries.count() // BLOCK_QUERIES) or 1
-    packed = (queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)), F.size("embedding"))
-              .applyInPandas(pack, "length int, query_ids array<long>, asked binary"))
+    packed = (queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+              .groupBy("block", F.size("embedding"))
+              .applyInPandas(pack, "length int, load int, query_ids array<long>, asked binary"))
+    # Each load of query blocks meets each shard in a task of its own.
+    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    loads = -(-blocks // TASK_BLOCKS)
+    key = ["length", "shard", "load"]
+    dealt = (index.withColumn("load", F.explode(F.sequence(F.lit(0), F.lit(loads - 1))))
+             .repartition(shards * loads, *key))
+    asking = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
@@ -179,7 +202,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 128)
                 [pa.array(query, pa.int64()), pa.array(member, pa.int64()), pa.array(s, pa.float64())],
                 ["query_id", "vec_id", "score"])
 
-    found = index.join(packed, "length").mapInArrow(search, "query_id long, vec_id long, score double")
+    found = dealt.join(asking, key).mapInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
