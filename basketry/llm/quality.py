@@ -18,10 +18,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm.storage import staged
 from basketry.llm.words import GAP_PATTERN
 
 # A position in the low 31 bits, the start of a phrase's hash above.
 PLACE_BITS = 31
+# Tasks that compute the statistics of the sample for ordering rules.
+SAMPLE_TASKS = 16
 
 
 def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -83,22 +86,43 @@ TEXT_RULES = (
     Rule("word_length", "word_chars < 2 * n_words or word_chars > 15 * n_words"),
     Rule("shouting", "regexp_count(text, '[A-Z]') > 0.5 * word_chars"),
     Rule("exclamations", "regexp_count(text, '[!?]') > 0.5 * n_words"),
+    # Words without any letter: tables, listings, broken encodings.
+    Rule("letterless", r"regexp_count(text, '\\p{L}[^\\x20\\x09-\\x0D]*') < 0.6 * n_words"),
+    # Menus and teasers: nearly every line is an item, or many lines break off.
+    Rule("bullets", r"regexp_count(text, '(?m)^[ \\t]*[-*\u2022]') > 0.9 * (1 + regexp_count(text, '\\n'))"),
+    Rule("broken_off", r"regexp_count(text, '(?m)(\\.\\.\\.|\u2026)[ \\t]*$') > 0.3 * (1 + regexp_count(text, '\\n'))"),
 )
 
 
-def order_rules(docs: DataFrame, rules: tuple[Rule, ...], sample_rows: int = 2000) -> list[Rule]:
-    """Rules by rejected rows per second on a sample of at most ``sample_rows``."""
-    sample = docs.limit(sample_rows).cache()
-    rows = sample.count()
-    if not rows:
-        sample.unpersist()
-        return list(rules)
-    gains = {}
-    for rule in rules:
+def _seconds_per_pass(sample: DataFrame, condition: str, enough: float = 0.3) -> float:
+    """How long it takes to judge the sample once, without the time that a job takes anyway.
+
+    The rows are judged over and over in one job, ever more often, until this takes
+    ``enough`` seconds longer than judging them once.
+    """
+    def spent(times: int) -> float:
         begun = time.perf_counter()
-        rejected = sample.where(f"coalesce({rule.rejects}, false)").count()
-        gains[rule.name] = rejected / (time.perf_counter() - begun)
-    sample.unpersist()
+        repeated = sample.withColumn("_pass", F.explode(F.sequence(F.lit(1), F.lit(times))))
+        repeated.agg(F.expr(f"count_if({condition})")).collect()
+        return time.perf_counter() - begun
+
+    spent(1)  # compiles the condition
+    once, times, more = spent(1), 1, 0.0
+    while more < enough and times < 4096:
+        times *= 8
+        more = spent(times) - once
+    return max(more, 1e-3) / (times - 1)
+
+
+def order_rules(docs: DataFrame, rules: tuple[Rule, ...], sample_rows: int = 2000) -> list[Rule]:
+    """Rules by rejected rows per second on a sample of at most ``sample_rows`` documents.
+
+    Only the sample's statistics are computed. Rules that reject nothing come last.
+    """
+    sample = staged(text_statistics(docs.limit(sample_rows).repartition(SAMPLE_TASKS)), "rule-sample")
+    rejected = sample.agg(*[F.expr(f"count_if({rule.rejects})").alias(rule.name) for rule in rules]).first()
+    gains = {rule.name: rejected[rule.name] and rejected[rule.name] / _seconds_per_pass(sample, rule.rejects)
+             for rule in rules}
     return sorted(rules, key=lambda rule: (-gains[rule.name], rule.name))
 
 

@@ -100,7 +100,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics and the verdict of the quality rules for every document."""
     docs = load(spark, folder, "documents").select("doc_id", "text")
-    rules = quality.order_rules(quality.text_statistics(docs), quality.TEXT_RULES)
+    rules = quality.order_rules(docs, quality.TEXT_RULES)
     failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
     judged = quality.text_statistics(docs).withColumn("base_failed", failed)
     kept = F.when(F.col("base_failed"), False).otherwise(quality.cascade(rules).isNull())

@@ -306,3 +306,33 @@ def test_toxicity_needs_unlabelled_texts(spark):
     toxic = spark.createDataFrame([("vile words",)], "text string")  # made up
     with pytest.raises(ValueError, match="unlabelled"):
         toxicity.train(toxic, toxic.limit(0), 0.1)
+
+
+def test_neighbours_meet_shards_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 20)
+    monkeypatch.setattr(neighbours, "TASK_BLOCKS", 2)
+    random = np.random.default_rng(2)
+    points = random.normal(size=(600, 8))
+    vectors = spark.createDataFrame([(n, p.tolist()) for n, p in enumerate(points)],
+                                    "vec_id long, embedding array<double>")
+    found = neighbours.search_index(neighbours.build_index(vectors, 4, shard_vectors=100),
+                                    vectors.where("vec_id % 5 = 0"), 3)
+    got = collections.defaultdict(set)
+    for row in found.collect():
+        got[row.query_id].add(row.vec_id)
+    far = ((points[::5, None] - points) ** 2).sum(axis=2)
+    want = {5 * n: set(np.argsort(row)[1:4].tolist()) for n, row in enumerate(far)}
+    assert set(got) == set(want) and all(len(near) == 3 for near in got.values())
+    assert sum(len(got[q] & want[q]) for q in want) >= 0.98 * 3 * len(want)
+
+
+def test_rules_are_ordered_by_rejections_per_cost(spark):
+    # Made-up texts: half shout, so both rules reject the same rows.
+    docs = spark.createDataFrame([(n, ("LOUD " if n % 2 else "calm ") * 300) for n in range(300)],
+                                 "doc_id long, text string")
+    cheap = quality.Rule("z_cheap", "doc_id % 2 = 1")
+    slow = quality.Rule("a_slow", "regexp_count(text, '[A-Z]') > 0.5 * word_chars")
+    never = quality.Rule("never", "n_words < 0")
+    for _ in range(2):
+        assert quality.order_rules(docs, (never, slow, cheap)) == [cheap, slow, never]
+    assert quality.order_rules(docs.limit(0), (slow, cheap)) == [slow, cheap]
