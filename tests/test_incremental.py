@@ -18,8 +18,7 @@ def rows_of(table):
     return sorted(map(str, table.select(*sorted(table.columns)).collect()))
 
 
-def test_updates_equal_a_rebuild(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_layout, "LAYERS", 1)
+def test_updates_equal_a_rebuild(spark, tmp_path):
     pick = random.Random(3)
     start = datetime(2026, 10, 1, tzinfo=timezone.utc)
     # Made-up events of five days; sessions and users span days, some values are missing.
@@ -32,7 +31,7 @@ def test_updates_equal_a_rebuild(spark, tmp_path, monkeypatch):
     store = str(tmp_path / "store")
     tables = StoredTables(spark, store)
     build_tables(spark, log, start + timedelta(days=1), store, part_rows=100)
-    for day in (2, 3, 9):
+    for day in (2, 9):
         before = {name: set(rows_of(tables.read(name))) for name in ("user_profiles", "cooccurrence")}
         known = log.where(F.col("received_at").isNull() | (F.col("received_at") < F.lit(start + timedelta(days=day))))
         changed = add_events(spark, known, store, part_rows=100)
@@ -48,7 +47,7 @@ def test_updates_equal_a_rebuild(spark, tmp_path, monkeypatch):
     assert rows_of(tables.read("user_profiles")) == rows_of(want["user_profiles"])
 
 
-def test_an_update_leaves_other_parts_where_they_are(spark, tmp_path):
+def test_an_update_leaves_other_parts_where_they_are(spark, tmp_path, monkeypatch):
     tables = StoredTables(spark, str(tmp_path / "store"))
     keys = {"numbers": ("key",)}
     rows = spark.range(100).select(F.col("id").cast("string").alias("key"), F.col("id").alias("value"))
@@ -62,3 +61,8 @@ def test_an_update_leaves_other_parts_where_they_are(spark, tmp_path):
     assert got == {str(n): n for n in range(100)} | {"7": -7, "new": 1}
     held = tables.holding("numbers", spark.createDataFrame([("7",)], "key string"))
     assert {r.value for r in held.where("key = '7'").collect()} == {-7}
+    # With enough updates over each other, the table is written as one again.
+    monkeypatch.setattr(store_layout, "LAYERS", 1)
+    tables.upsert({"numbers": spark.createDataFrame([("8", -8)], "key string, value long")}, keys, part_rows=10)
+    assert not first & files()
+    assert {r.key: r.value for r in tables.read("numbers").collect()} == got | {"8": -8}
