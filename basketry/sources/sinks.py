@@ -132,8 +132,10 @@ def write_campaign_segments(campaign: DataFrame, path: str) -> None:
     segmented = campaign.select("user_id", "product_id", "campaign_flag",
                                 F.col("campaign_flag").alias("segment"))
     _csv_writer(segmented).partitionBy("segment").csv(path)
+    written = read_campaign_segments(campaign.sparkSession, path)
     for flag in (HIGH_DISCOUNT, STANDARD_REMINDER):
-        if segmented.where(F.col("segment") == flag).isEmpty():
+        # Asks the list's own folder, not the campaign's plan.
+        if written.where(F.col("segment") == flag).isEmpty():
             _csv_writer(segmented.drop("segment").limit(0)).csv(f"{path}/segment={flag}")
 
 

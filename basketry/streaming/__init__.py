@@ -16,6 +16,7 @@ from basketry.streaming.expiry import (
     current_open_carts,
     run_expiring_recovery_stream,
 )
+from basketry.streaming.favourites import current_favourites, run_favourites_stream
 from basketry.streaming.pairs import current_pair_counts, run_pair_stream
 from basketry.streaming.recovery import (
     current_abandonments,
@@ -24,7 +25,7 @@ from basketry.streaming.recovery import (
 )
 
 __all__ = [
-    "current_abandonments", "current_campaign", "current_expiring_campaign", "current_open_carts",
-    "current_pair_counts", "current_profiles", "current_scores", "run_expiring_recovery_stream",
-    "run_pair_stream", "run_profile_stream", "run_recovery_stream", "run_score_stream",
+    "current_abandonments", "current_campaign", "current_expiring_campaign", "current_favourites",
+    "current_open_carts", "current_pair_counts", "current_profiles", "current_scores",
+    "run_expiring_recovery_stream", "run_favourites_stream", "run_pair_stream", "run_profile_stream", "run_recovery_stream", "run_score_stream",
 ]

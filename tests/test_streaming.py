@@ -12,11 +12,13 @@ from basketry.operators import recovery as V
 from basketry.sources.event_log import event_log_from
 from basketry.streaming import (
     current_campaign,
+    current_favourites,
     current_open_carts,
     current_pair_counts,
     current_profiles,
     current_scores,
     run_expiring_recovery_stream,
+    run_favourites_stream,
     run_pair_stream,
     run_profile_stream,
     run_recovery_stream,
@@ -109,3 +111,30 @@ def test_sessions_are_forgotten_after_four_days(spark, tmp_path):
     assert seen[2] == [("u1", "C"), ("u2", "A"), ("u3", "E"), ("u4", "A")]
     assert seen[3] == [("u1", "C"), ("u2", "A"), ("u3", "E"), ("u4", "A"), ("u4", "B")]
     assert held[0] == 5 and held[-1] == 1  # only the newest session is left in state
+
+
+def test_days_close_three_days_after_their_end(spark, tmp_path):
+    source, state = str(tmp_path / "in"), str(tmp_path / "state")
+    # Made-up arrivals: hour of arrival, hour of the event, user, product, type. One is exactly 72 hours
+    # late, one later than that; rows repeat within and across batches; some name no user, product or time.
+    rounds = [
+        [(1, 1, "u1", "B", "view"), (1, 1, "u1", "B", "view"), (2, 2, "u1", "B", "cart"), (3, 3, "u1", "A", "view"),
+         (3, 3, None, "A", "view"), (3, 3, "u2", "", "view"), (3, None, "u2", "A", "view"), (3, 3, "u2", "C", "refund")],
+        [(20, 3, "u1", "A", "view"), (25, 24, "u1", "A", "view"), (73, 1, "u2", "B", "purchase"),
+         (74, 1, "u3", "A", "view")],
+        [(300, 300, "u4", "A", "view")],
+        [(600, 600, "u5", "A", "view"), (600, 5, "u5", "A", "view")],
+    ]
+    seen, held = [], []
+    for index, rows in enumerate(rounds):
+        hour = lambda at: None if at is None else T0 + timedelta(hours=at)
+        stamped = [("s", u, p, e, None, hour(happened), hour(at), None) for at, happened, u, p, e in rows]
+        spark.createDataFrame(stamped, LOG_SCHEMA).coalesce(1).write.parquet(f"{source}/round={index}")
+        held.append(run_favourites_stream(spark, source, state))
+        seen.append([((r.day - T0.date()).days, *r[1:]) for r in current_favourites(spark, state).collect()])
+    assert sorted(seen[0]) == [(0, 1, "A", 1), (0, 2, "B", 1)]
+    assert sorted(seen[1]) == [(0, 1, "B", 2), (0, 2, "A", 1), (1, 1, "A", 1)]
+    assert sorted(seen[3]) == [*sorted(seen[1]), (12, 1, "A", 1), (25, 1, "A", 1)]
+    assert held[0] == 1 and held[-1] == 1  # only the newest day is left in state
+    late = spark.read.parquet(f"{state}/too_late").select("user_id", "product_id").collect()
+    assert sorted(map(tuple, late)) == [("u3", "A"), ("u5", "A")]
