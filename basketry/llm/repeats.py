@@ -12,8 +12,9 @@ travel as one run of words:
 1. Anchors that occur once in the corpus cannot start a repeat and are dropped.
 2. The suffixes around the others are partitioned by the anchor's words; very
    frequent ones by their whole first ``width`` words, so that groups stay small
-   enough for memory. What is repeated within one batch is settled there, so a
-   passage that a third of all documents share is shipped once per batch.
+   enough for memory. What is repeated within one batch is settled there, and a
+   task remembers the earliest place of frequent ones: a passage that a third of
+   all documents share is shipped a few times per task, not once per document.
 3. Each group sorts its suffixes into the order of their tree's leaves. Leaves
    below an internal node of depth ``width`` share that many words; all but the
    earliest are repeats. Neighbouring ones join into maximal spans.
@@ -33,10 +34,13 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm.storage import staged
 from basketry.llm.words import WordReader, Words, mix64, slices
 
 ANCHOR_WORDS = 6
 FREQUENT = 50_000
+# Frequent windows whose earliest place a task remembers between batches.
+REMEMBERED = 200_000
 GROUP_BYTES = 16 << 20
 BATCH_BYTES = 4 << 20
 NO_ID = np.iinfo(np.int64).max
@@ -145,6 +149,8 @@ def _suffixes(marked: DataFrame, width: int, groups: int) -> DataFrame:
     """Runs of suffixes with their words, packed by group; settled ones without words."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, codec = WordReader(), zstandard.ZstdCompressor(level=1)
+        nothing = [np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3]
+        earliest = nothing
         for batch in batches:
             batch = batch.append_column("text", _texts(batch["held"]))
             for part in slices(batch, limit=BATCH_BYTES):
@@ -163,11 +169,15 @@ def _suffixes(marked: DataFrame, width: int, groups: int) -> DataFrame:
                 ids, hashes = (part[n].to_numpy()[owner] for n in ("doc", "text_hash"))
                 place = at - words.first[owner]
 
-                # Settle repeats within the batch; the earliest travels on.
-                order = np.lexsort((place, hashes, ids, whole))
-                later = _later(whole[order][:, None], ids[order], hashes[order], place[order])
-                settled = np.zeros(len(at), dtype=bool)
-                settled[order] = later
+                # Settle repeats of what this task has seen; the earliest travels on.
+                met = [np.concatenate(both) for both in zip(earliest, (whole, ids, hashes, place))]
+                order = np.lexsort(met[::-1])
+                later = np.zeros(len(order), dtype=bool)
+                later[order] = _later(met[0][order][:, None], *(column[order] for column in met[1:]))
+                known = len(earliest[0])
+                settled = later[known:]
+                keep = ~later & np.append(np.ones(known, dtype=bool), np.repeat(frequent, count))
+                earliest = [column[keep] for column in met] if keep.sum() <= REMEMBERED else nothing
                 for kind in (True, False):
                     held = np.flatnonzero(settled == kind)
                     held = held[np.argsort(at[held], kind="stable")]
@@ -248,8 +258,9 @@ def repeated_spans(docs: DataFrame, width: int = 20, frequent: int = FREQUENT) -
     groups = int(size // GROUP_BYTES) + 1
     docs = docs.select(*_key("doc_id", "text"), "text")
     anchors = _anchors(docs, width)
-    shared = (anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-              .select("anchor", (F.col("n") > frequent).alias("frequent")))
+    # Written first: only a join of two plain shuffles lets Spark split a hot anchor.
+    shared = staged(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+                    .select("anchor", (F.col("n") > frequent).alias("frequent")), "shared-anchors")
     marks = (anchors.join(shared, "anchor").groupBy("doc", "text_hash")
              .agg(F.collect_list(F.struct("begin", "windows", "anchor", "frequent")).alias("marks")))
     marked = _compressed(docs).join(marks, ["doc", "text_hash"])

@@ -60,6 +60,22 @@ def test_repeats_match_windows(docs, texts):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_one_passage_in_every_text(spark):
+    # Made-up texts: a shared passage amid words of their own, one text in each batch.
+    passage = " ".join(f"p{n}" for n in range(40))
+    rows = [(i, f"{' '.join(f'a{i}x{n}' for n in range(30))} {passage} b{i}")
+            for i in random.Random(1).sample(range(50), 50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 1)
+    try:
+        got = {r.doc_id: r.n_removed for r in repeats.remove_repeats(docs, frequent=1).collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert got == {i: 40 * (i > 0) for i in range(50)}
+
+
 def test_texts_with_missing_or_shared_ids_are_told_apart(spark):
     words = [f"w{n}" for n in range(400)]
     alone, passage = " ".join(words[:100]), " ".join(words[100:130])
