@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.columns import event_weight
 from basketry.operators.reports import one_row, percent
+from basketry.session import written_once
 
 TOP_K = 5
 
@@ -44,6 +45,24 @@ def rank_products(scores: DataFrame) -> DataFrame:
     return scores.withColumn("rank", F.row_number().over(_rank_window()))
 
 
+def rank_in_blocks(scores: DataFrame) -> DataFrame:
+    """The rows of :func:`rank_products`, with no user sorted by one task alone.
+
+    All scores are dealt over tasks by ranges of user, score and product. Each range
+    numbers its own rows; a user's rank is that number plus their rows in earlier ranges.
+    """
+    order = [F.desc("score"), F.asc("product_id")]
+    # Written once, as the ranges of a second run could differ.
+    dealt = written_once(scores.repartitionByRange("user_id", *order)
+                         .withColumn("block", F.spark_partition_id()), "score-ranges")
+    earlier = Window.partitionBy("user_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (dealt.groupBy("user_id", "block").agg(F.count("*").alias("rows"))
+             .select("user_id", "block", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before")))
+    place = F.row_number().over(Window.partitionBy("user_id", "block").orderBy(*order))
+    return (dealt.withColumn("place", place).join(sizes, ["user_id", "block"])
+            .select(*scores.columns, (F.col("place") + F.col("before")).cast("int").alias("rank")))
+
+
 def top_products_per_user(scores: DataFrame, k: int = TOP_K) -> DataFrame:
     """Each user's ``k`` best rows (fewer if they scored fewer products).
 

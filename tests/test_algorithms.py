@@ -138,3 +138,18 @@ def test_dense_index_numbers_every_value_once(spark):
     got = dense_index(ids, "user_id", "uid").collect()
     assert sorted(r.uid for r in got) == list(range(299))
     assert len({r.user_id for r in got}) == 299
+
+
+def test_hot_user_is_ranked_by_several_tasks(spark):
+    # Made-up scores with many ties: one user holds nearly all rows.
+    rows = spark.range(20_000).select(
+        F.when(F.col("id") % 100 == 0, F.concat(F.lit("u"), F.col("id") % 700)).otherwise("hot").alias("user_id"),
+        F.concat(F.lit("p"), "id").alias("product_id"), (F.col("id") % 7).alias("score"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        got = A.rank_in_blocks(rows)
+        want = A.rank_products(rows)
+        assert got.dtypes == want.dtypes
+        assert got.exceptAll(want).isEmpty() and got.count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
