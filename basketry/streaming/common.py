@@ -1,13 +1,14 @@
 """Building blocks for the incremental jobs.
 
 Every incremental job reads a folder of log files as a stream (Spark's file
-source, one or more files per micro-batch), keeps its per-key state in
-Spark's checkpointed state store, and writes each micro-batch's changes to
-``<table>/batch_id=<n>``. Writing a batch replaces exactly that folder, so a
-batch replayed after a failure rewrites its own output and nothing else;
-together with the checkpointed source offsets and state this makes every
-event count exactly once. The current table is read from those batch
-folders: summed deltas, or the latest row per key.
+source, all files that have arrived or a given number per micro-batch) and writes
+what each micro-batch brings and changes to ``<table>/batch_id=<n>``. What a job has
+to remember of earlier batches it reads from those folders, so its state is
+joined and grouped like any table and needs no memory of its own. Writing a batch
+replaces exactly that folder and reads only earlier ones, so a batch replayed after
+a failure rewrites its own output and nothing else; together with the checkpointed
+source offsets this makes every event count exactly once. The current table is
+read from the batch folders: summed deltas, or the latest row per key.
 """
 
 from __future__ import annotations
@@ -34,13 +35,13 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
-def log_stream(spark: SparkSession, source: str, files_per_batch: int = 1,
+def log_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
                schema: T.StructType = LOG_SCHEMA) -> DataFrame:
     """The arriving log files of ``source`` as a stream, bound like the batch log."""
-    raw = (spark.readStream.schema(schema)
-           .option("maxFilesPerTrigger", files_per_batch)
-           .parquet(source))
-    return event_log_from(raw)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return event_log_from(reader.parquet(source))
 
 
 def batch_folder(table: str, batch_id: int) -> str:
@@ -67,6 +68,13 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType | str,
     return df if before is None else df.where(F.col("batch_id") < before)
 
 
+def rows_so_far(spark: SparkSession, table: str, schema: T.StructType | str, batch_id: int, key: str) -> DataFrame:
+    """The rows of a batch, and those of earlier ones whose ``key`` occurs in it too."""
+    rows = read_batches(spark, table, schema, before=batch_id + 1)
+    present = rows.where(F.col("batch_id") == batch_id).select(key).distinct()
+    return rows.join(present, key, "left_semi")
+
+
 def latest_by_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row of the highest batch id per key (a per-key limit of one)."""
     w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))

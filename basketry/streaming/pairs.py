@@ -1,84 +1,62 @@
 """Incremental co-purchased pair counts.
 
-State per session (in Spark's state store, keyed by session id) is the set
-of distinct products bought so far. When new products arrive, possibly
-hours late, the session emits one pair for each new product with every
-product it already had and with the other new ones, each pair once. Each
-micro-batch's pairs are counted and written as that batch's deltas; the
-pair table is their sum, which equals counting the complete baskets.
+Each micro-batch writes its distinct purchases per session. A product that the
+session had not bought in an earlier batch, possibly hours late, makes one pair with
+every product the session already had and with each other new one. These pairs are
+counted and written as that batch's deltas; the pair table is their sum, which equals
+counting the complete baskets.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from itertools import combinations
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from basketry.operators.baskets import purchase_events
 from basketry.streaming.common import (
     log_stream,
     read_batches,
+    rows_so_far,
     run_until_caught_up,
     summed_deltas,
     write_batch,
 )
 
-# Python workers get this module's functions by value, so they run even where
-# the package is not installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-PAIR_SCHEMA = "product_1 string, product_2 string"
-STATE_SCHEMA = "products array<string>"
+ITEM_SCHEMA = "session_id string, product_id string"
 DELTA_SCHEMA = "product_1 string, product_2 string, delta bigint"
 
 
-def _new_pairs(key: tuple, batches: Iterator[pd.DataFrame],
-               state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = set(state.get[0]) if state.exists else set()
-    arrived = set()
-    for batch in batches:
-        arrived.update(batch["product_id"].dropna().tolist())
-    new = sorted(arrived - seen)
-    if not new:
-        return
-    rows = [(min(a, b), max(a, b)) for a in new for b in seen]
-    rows.extend(combinations(new, 2))
-    state.update((sorted(seen.union(new)),))
-    if rows:
-        yield pd.DataFrame(rows, columns=["product_1", "product_2"])
-
+def new_pairs(items: DataFrame, batch_id: int) -> DataFrame:
+    """Pairs completed by the purchases of batch ``batch_id``, once per session.
 
-def new_pairs(log: DataFrame) -> DataFrame:
-    """Pairs completed by each micro-batch's purchases, once per session."""
-    purchases = purchase_events(log).where(F.col("session_id").isNotNull())
-    return (purchases.groupBy("session_id")
-            .applyInPandasWithState(_new_pairs, PAIR_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+    ``items`` has ``session_id, product_id, batch_id`` of this batch and, for its
+    sessions, of all before it.
+    """
+    first = items.groupBy("session_id", "product_id").agg(F.min("batch_id").alias("first"))
+    new = first.where(F.col("first") == batch_id).select("session_id", F.col("product_id").alias("new"))
+    other = F.col("product_id")
+    return (new.join(first, "session_id").where((F.col("first") < batch_id) | (F.col("new") < other))
+            .select(F.least("new", other).alias("product_1"), F.greatest("new", other).alias("product_2")))
 
 
 def run_pair_stream(spark: SparkSession, source: str, state: str,
-                    files_per_batch: int = 1) -> None:
+                    files_per_batch: int | None = None) -> None:
     """Process every arrived log file; resumable from the checkpoint."""
-    table = f"{state}/pair_deltas"
+    bought, table = f"{state}/bought_items", f"{state}/pair_changes"
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("product_1", "product_2").agg(F.count(F.lit(1)).alias("delta"))
-        write_batch(deltas, table, batch_id)
+        write_batch(batch.distinct(), bought, batch_id)
+        pairs = new_pairs(rows_so_far(spark, bought, ITEM_SCHEMA, batch_id, "session_id"), batch_id)
+        write_batch(pairs.groupBy("product_1", "product_2").agg(F.count(F.lit(1)).alias("delta")), table, batch_id)
 
+    purchases = purchase_events(log_stream(spark, source, files_per_batch)).where(F.col("session_id").isNotNull())
     run_until_caught_up(lambda: (
-        new_pairs(log_stream(spark, source, files_per_batch))
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", f"{state}/checkpoints/pairs")
+        purchases.select("session_id", "product_id").writeStream
+        .option("checkpointLocation", f"{state}/checkpoints/pair-changes")
         .foreachBatch(record)))
 
 
 def current_pair_counts(spark: SparkSession, state: str) -> DataFrame:
     """The pair table: ``product_1, product_2, count``."""
-    return summed_deltas(read_batches(spark, f"{state}/pair_deltas", DELTA_SCHEMA),
+    return summed_deltas(read_batches(spark, f"{state}/pair_changes", DELTA_SCHEMA),
                          ["product_1", "product_2"])

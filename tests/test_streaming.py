@@ -138,3 +138,12 @@ def test_days_close_three_days_after_their_end(spark, tmp_path):
     assert held[0] == 1 and held[-1] == 1  # only the newest day is left in state
     late = spark.read.parquet(f"{state}/too_late").select("user_id", "product_id").collect()
     assert sorted(map(tuple, late)) == [("u3", "A"), ("u5", "A")]
+
+
+@pytest.mark.parametrize("run", [run_pair_stream])
+def test_all_arrived_files_make_one_batch(spark, tmp_path, run):
+    source, state = tmp_path / "in", tmp_path / "state"
+    _frame(spark, [row for batch in ROUNDS for row in batch], T0).repartition(9).write.parquet(str(source))
+    assert len(list(source.glob("*.parquet"))) > 1
+    run(spark, str(source), str(state))
+    assert len(list(state.glob("checkpoints/*/commits/[0-9]*"))) == 1
