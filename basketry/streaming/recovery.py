@@ -1,9 +1,8 @@
 """Incremental cart recovery: carts are withdrawn when their session buys.
 
-State per session: whether it has shown a purchase, and the distinct
-(user, product) carts it holds while it has not. A new cart in a session
-without a purchase adds one to that (user, product); a purchase arriving
-later, however late, takes back every cart the session added and silences
+Each micro-batch writes its sessions' distinct carts, and which of them bought. A
+new cart in a session without a purchase adds one to that (user, product); a purchase
+arriving later, however late, takes back every cart the session added and silences
 the session for good. Deltas are written per micro-batch; a (user, product)
 is abandoned while its summed deltas are positive, which is exactly when
 some session without a purchase holds it. Abandonments are then flagged
@@ -12,95 +11,66 @@ against the stored profiles.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from basketry.operators.recovery import classify_abandoners
 from basketry.streaming.common import (
     log_stream,
     read_batches,
+    rows_so_far,
     run_until_caught_up,
     summed_deltas,
     write_batch,
 )
 
-# Python workers get this module's functions by value, so they run even where
-# the package is not installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-OUT_SCHEMA = "user_id string, product_id string, delta int"
-STATE_SCHEMA = "purchased boolean, users array<string>, products array<string>"
+VISIT_SCHEMA = "session_id string, bought boolean, user_id string, product_id string"
 DELTA_SCHEMA = "user_id string, product_id string, delta bigint"
 
 
-def _cart_changes(key: tuple, batches: Iterator[pd.DataFrame],
-                  state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        purchased, users, products = state.get
-        held = list(zip(users, products))
-    else:
-        purchased, held = False, []
-    if purchased:
-        for _ in batches:
-            pass
-        return
-    bought = False
-    carts = []
-    for batch in batches:
-        bought = bought or bool((batch["event_type"] == "purchase").any())
-        rows = batch[(batch["event_type"] == "cart") & batch["user_id"].notna()
-                     & batch["product_id"].notna()]
-        carts.extend(zip(rows["user_id"].tolist(), rows["product_id"].tolist()))
-    if bought:
-        state.update((True, [], []))
-        if held:
-            yield pd.DataFrame([(u, p, -1) for u, p in held],
-                               columns=["user_id", "product_id", "delta"])
-        return
-    known = set(held)
-    added = sorted(set(carts) - known)
-    if added:
-        all_held = held + added
-        state.update((False, [u for u, _ in all_held], [p for _, p in all_held]))
-        yield pd.DataFrame([(u, p, 1) for u, p in added],
-                           columns=["user_id", "product_id", "delta"])
-
-
-def cart_changes(log: DataFrame) -> DataFrame:
-    """Per-session cart additions (+1) and withdrawals (-1) of each micro-batch."""
-    relevant = log.where(F.col("session_id").isNotNull()
-                         & F.col("event_type").isin("cart", "purchase"))
-    return (relevant.select("session_id", "user_id", "product_id", "event_type")
-            .groupBy("session_id")
-            .applyInPandasWithState(_cart_changes, OUT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+def session_visits(log: DataFrame, *further: Column) -> DataFrame:
+    """``session_id, bought, user_id, product_id``: carts, and purchases without saying of what."""
+    bought = F.col("event_type") == "purchase"
+    known = F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+    named = [F.when(~bought, F.col(c)).alias(c) for c in ("user_id", "product_id")]
+    return log.where(F.col("session_id").isNotNull() & (bought | ((F.col("event_type") == "cart") & known))).select(
+        "session_id", bought.alias("bought"), *named, *further)
+
+
+def cart_changes(visits: DataFrame, batch_id: int) -> DataFrame:
+    """Per-session cart additions (+1) and withdrawals (-1) of batch ``batch_id``.
+
+    ``visits`` has the rows of this batch and, for its sessions, of all before it.
+    """
+    first = visits.groupBy("session_id", "bought", "user_id", "product_id").agg(F.min("batch_id").alias("first"))
+    bought_in = F.min(F.when(F.col("bought"), F.col("first"))).over(Window.partitionBy("session_id"))
+    is_new = F.col("first") == batch_id
+    delta = (F.when(F.col("bought_in").isNull() & is_new, 1)
+             .when((F.col("bought_in") == batch_id) & ~is_new, -1))
+    return (first.withColumn("bought_in", bought_in).where(~F.col("bought"))
+            .select("user_id", "product_id", delta.alias("delta")).where(F.col("delta").isNotNull()))
 
 
 def run_recovery_stream(spark: SparkSession, source: str, state: str,
-                        files_per_batch: int = 1) -> None:
+                        files_per_batch: int | None = None) -> None:
     """Process every arrived log file; resumable from the checkpoint."""
-    table = f"{state}/abandon_deltas"
+    visits, table = f"{state}/session_visits", f"{state}/abandon_changes"
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("user_id", "product_id").agg(F.sum("delta").alias("delta"))
+        write_batch(batch.distinct(), visits, batch_id)
+        changes = cart_changes(rows_so_far(spark, visits, VISIT_SCHEMA, batch_id, "session_id"), batch_id)
+        deltas = changes.groupBy("user_id", "product_id").agg(F.sum("delta").alias("delta"))
         write_batch(deltas.where(F.col("delta") != 0), table, batch_id)
 
     run_until_caught_up(lambda: (
-        cart_changes(log_stream(spark, source, files_per_batch))
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", f"{state}/checkpoints/recovery")
+        session_visits(log_stream(spark, source, files_per_batch)).writeStream
+        .option("checkpointLocation", f"{state}/checkpoints/abandon-changes")
         .foreachBatch(record)))
 
 
 def current_abandonments(spark: SparkSession, state: str) -> DataFrame:
     """Distinct (user, product) held by some session without a purchase."""
-    sums = summed_deltas(read_batches(spark, f"{state}/abandon_deltas", DELTA_SCHEMA),
+    sums = summed_deltas(read_batches(spark, f"{state}/abandon_changes", DELTA_SCHEMA),
                          ["user_id", "product_id"], name="open_sessions")
     return sums.where(F.col("open_sessions") > 0).select("user_id", "product_id")
 
