@@ -1,9 +1,10 @@
 """Incremental cart recovery with bounded lateness: sessions are forgotten in time.
 
 A cart is cleared by a purchase of its session that arrives at most ``LIMIT`` before
-or after it: three days for late arrival and one for the visit itself. So a session's
-state is its open carts of that time and its last purchase, and a timer drops it once
-no purchase can clear its carts any more. Carts that nothing cleared stay on the list.
+or after it: three days for late arrival and one for the visit itself. So all that is
+remembered from one batch to the next are the open carts and the purchases of that
+time; older ones are dropped, as nothing can clear or be cleared by them any more.
+Carts that nothing cleared stay on the list.
 
 Log files must arrive in order of ``received_at``, apart from rows at most
 ``DISORDER`` behind. Rows without an arrival time are left out.
@@ -11,15 +12,8 @@ Log files must arrive in order of ``received_at``, apart from rows at most
 
 from __future__ import annotations
 
-import sys
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from basketry.operators.recovery import classify_abandoners
 from basketry.streaming.common import (
@@ -29,75 +23,66 @@ from basketry.streaming.common import (
     summed_deltas,
     write_batch,
 )
+from basketry.streaming.recovery import session_visits
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-LIMIT = 96 * 3600 * 1_000_000  # microseconds
-DISORDER = "1 hour"
+HOUR = 3600 * 1_000_000  # microseconds
+LIMIT = 96 * HOUR
+DISORDER = HOUR
 
 CHANGE_SCHEMA = "user_id string, product_id string, delta bigint"
-STATE_SCHEMA = "bought long, times array<long>, users array<string>, products array<string>"
-
-
-def _open_cart_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    bought, *held = state.get if state.exists else (None, [], [], [])
-    carts = dict.fromkeys(zip(*held))  # (time, user, product), oldest first
-    rows = sorted((at, event == "purchase", user, product) for batch in batches for at, event, user, product in
-                  zip(*(batch[c].tolist() for c in ("at", "event_type", "user_id", "product_id"))))
-    changes: Counter = Counter()
-    for at, is_purchase, user, product in rows:
-        while carts and at - (oldest := next(iter(carts)))[0] > LIMIT:
-            del carts[oldest]  # nothing can clear it now
-        if is_purchase:
-            changes.subtract(cart[1:] for cart in carts)
-            carts.clear()
-            bought = max(at, bought or at)
-        elif (at, user, product) not in carts and (bought is None or abs(at - bought) > LIMIT):
-            carts[at, user, product] = None
-            changes[user, product] += 1
-    last = max([rows[-1][0], *(cart[0] for cart in carts), bought or 0])
-    state.update((bought, *(map(list, zip(*carts)) if carts else ([], [], []))))
-    state.setTimeoutTimestamp((last + LIMIT) // 1000 + 1)
-    changed = [(*pair, delta) for pair, delta in changes.items() if delta]
-    if changed:
-        yield pd.DataFrame(changed, columns=["user_id", "product_id", "delta"])
-
-
-def open_cart_changes(log: DataFrame) -> DataFrame:
-    """Open carts added (+1) and cleared (-1) by each micro-batch, per user and product."""
-    known = F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
-    events = log.where(F.col("session_id").isNotNull() & F.col("received_at").isNotNull()
-                       & ((F.col("event_type") == "purchase") | ((F.col("event_type") == "cart") & known)))
-    # What a purchase bought does not matter: "" keeps its rows comparable.
-    named = [F.when(F.col("event_type") == "purchase", "").otherwise(F.col(c)).alias(c)
-             for c in ("user_id", "product_id")]
-    return (events.withWatermark("received_at", DISORDER)
-            .select("session_id", "event_type", "received_at", F.unix_micros("received_at").alias("at"), *named)
-            .groupBy("session_id")
-            .applyInPandasWithState(_open_cart_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+ARRIVAL_SCHEMA = "session_id string, bought boolean, user_id string, product_id string, at bigint"
+STATE_SCHEMA = f"{ARRIVAL_SCHEMA}, delta int, held boolean"
+
+
+def judged_visits(held: DataFrame, arrived: DataFrame, newest: int) -> DataFrame:
+    """Remembered and newly arrived rows with ``delta`` and ``held``.
+
+    ``delta`` is 1 for a new open cart, -1 for a remembered one that was now cleared.
+    ``held`` says whether the row is to be remembered, ``newest`` being the latest arrival.
+    """
+    columns = arrived.columns
+    rows = (held.select(*columns, F.lit(True).alias("known")).unionByName(arrived.withColumn("known", F.lit(False)))
+            .groupBy(*columns).agg(F.bool_or("known").alias("known")))
+    # The nearest purchases, those at the same time included.
+    bought_at, session = F.when(F.col("bought"), F.col("at")), Window.partitionBy("session_id")
+    before = F.max(bought_at).over(session.orderBy("at"))
+    after = F.min(bought_at).over(session.orderBy(F.desc("at")))
+    near = lambda gap: F.coalesce(gap <= LIMIT, F.lit(False))
+    is_open = ~F.col("bought") & ~near(F.col("at") - F.col("before")) & ~near(F.col("after") - F.col("at"))
+    delta = F.when(F.col("open") & ~F.col("known"), 1).when(~F.col("bought") & ~F.col("open") & F.col("known"), -1)
+    recent = F.col("at") >= newest - LIMIT - DISORDER
+    return (rows.withColumn("before", before).withColumn("after", after).withColumn("open", is_open)
+            .select(*columns, F.coalesce(delta, F.lit(0)).alias("delta"),
+                    ((F.col("open") | F.col("bought")) & recent).alias("held"))
+            .where(F.col("held") | (F.col("delta") != 0)))
+
+
+def _held(spark: SparkSession, state: str, batch_id: int) -> DataFrame:
+    rows = read_batches(spark, f"{state}/held_visits", STATE_SCHEMA)
+    return rows.where((F.col("batch_id") == batch_id) & F.col("held"))
 
 
 def run_expiring_recovery_stream(spark: SparkSession, source: str, state: str,
-                                 files_per_batch: int = 1) -> int:
+                                 files_per_batch: int | None = None) -> int:
     """Process every arrived log file; resumable. Returns the sessions still in state."""
-    table, held = f"{state}/open_cart_changes", []
+    arrivals, visits, table = f"{state}/visits", f"{state}/held_visits", f"{state}/open_cart_changes"
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.groupBy("user_id", "product_id").agg(F.sum("delta").alias("delta"))
+        write_batch(batch.distinct(), arrivals, batch_id)
+        arrived = read_batches(spark, arrivals, ARRIVAL_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id")
+        newest = arrived.agg(F.max("at")).first()[0] or 0
+        write_batch(judged_visits(_held(spark, state, batch_id - 1), arrived, newest), visits, batch_id)
+        judged = read_batches(spark, visits, STATE_SCHEMA).where(F.col("batch_id") == batch_id)
+        changes = judged.groupBy("user_id", "product_id").agg(F.sum("delta").alias("delta"))
         write_batch(changes.where(F.col("delta") != 0), table, batch_id)
 
-    query = run_until_caught_up(lambda: (
-        open_cart_changes(log_stream(spark, source, files_per_batch))
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", f"{state}/checkpoints/expiring-recovery")
+    log = log_stream(spark, source, files_per_batch)
+    run_until_caught_up(lambda: (
+        session_visits(log.where(F.col("received_at").isNotNull()), F.unix_micros("received_at").alias("at"))
+        .writeStream.option("checkpointLocation", f"{state}/checkpoints/open-cart-changes")
         .foreachBatch(record)))
-    for progress in query.recentProgress:
-        held += [operator["numRowsTotal"] for operator in progress["stateOperators"]]
-    return held[-1] if held else 0
+    last = read_batches(spark, visits, STATE_SCHEMA).agg(F.max("batch_id")).first()[0]
+    return 0 if last is None else _held(spark, state, last).select("session_id").distinct().count()
 
 
 def current_open_carts(spark: SparkSession, state: str) -> DataFrame:
