@@ -4,52 +4,29 @@ A product's figure is how many users viewed, carted or bought it that day. An ev
 counts if it arrives at most ``LATENESS`` after it happened; later ones are set aside.
 So a day is final that long after its end: a timer then drops its state.
 
-The state is one small entry per user and day, the products already counted for them;
-a very popular product is spread over its users. Files must arrive in order of
-``received_at``, apart from rows at most ``DISORDER`` behind.
+What is remembered from one batch to the next is who wanted what on the days that are
+not final yet. Files must arrive in order of ``received_at``, apart from rows at most
+``DISORDER`` behind.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from datetime import datetime
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from basketry.streaming.common import log_stream, read_batches, run_until_caught_up, summed_deltas, write_batch
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from basketry.streaming.common import log_stream, read_batches, run_until_caught_up, write_batch
 
 LATENESS = "72 hours"
 DISORDER = "1 hour"
 TOP = 10
 
-NEW_SCHEMA = "day date, product_id string"
-CHANGE_SCHEMA = "day date, product_id string, delta bigint"
+ARRIVAL_SCHEMA = "day date, user_id string, product_id string, received_at timestamp"
+WISH_SCHEMA = "day date, user_id string, product_id string, open boolean"
 LIST_SCHEMA = "day date, rank int, product_id string, users bigint"
 
 
-def _first_of_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    counted = set(state.get[0]) if state.exists else set()
-    fresh, final_at = set(), None
-    for batch in batches:
-        fresh.update(batch["product_id"])
-        final_at = int(batch["final_at"].iloc[0])
-    fresh -= counted
-    if fresh:
-        state.update((sorted(counted | fresh),))
-    state.setTimeoutTimestamp(final_at)
-    if fresh:
-        yield pd.DataFrame({"day": key[0], "product_id": sorted(fresh)})
-
-
 def _in_time() -> Column:
     return F.col("received_at") <= F.col("event_time") + F.expr(f"INTERVAL {LATENESS}")
 
@@ -59,15 +36,16 @@ def _wanted(log: DataFrame) -> DataFrame:
                      & F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
 
 
-def first_wishes(log: DataFrame) -> DataFrame:
-    """``day, product_id``: one row when a user first wants a product on a UTC day."""
-    day = F.to_date("event_time")
-    final_at = F.unix_millis(F.date_add(day, 1).cast("timestamp") + F.expr(f"INTERVAL {LATENESS}"))
-    return (_wanted(log).where(_in_time()).withWatermark("received_at", DISORDER)
-            .select("received_at", "user_id", "product_id", day.alias("day"), final_at.alias("final_at"))
-            .groupBy("day", "user_id")
-            .applyInPandasWithState(_first_of_day, NEW_SCHEMA, "counted array<string>", "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+def wishes(held: DataFrame, arrived: DataFrame, newest: datetime | None) -> DataFrame:
+    """``day, user_id, product_id, open``: who wanted what on the days not final before.
+
+    ``open`` says whether the day can still change after the arrival at ``newest``.
+    """
+    columns = ["day", "user_id", "product_id"]
+    final_at = F.date_add("day", 1).cast("timestamp") + F.expr(f"INTERVAL {LATENESS}")
+    is_open = F.coalesce(final_at + F.expr(f"INTERVAL {DISORDER}") >= F.lit(newest), F.lit(True))
+    return (held.select(*columns).unionByName(arrived.select(*columns)).distinct()
+            .withColumn("open", is_open))
 
 
 def _top_lists(counts: DataFrame) -> DataFrame:
@@ -76,29 +54,34 @@ def _top_lists(counts: DataFrame) -> DataFrame:
             .select("day", "rank", "product_id", "users"))
 
 
-def run_favourites_stream(spark: SparkSession, source: str, state: str, files_per_batch: int = 1) -> int:
+def _open_wishes(spark: SparkSession, state: str, batch_id: int) -> DataFrame:
+    return read_batches(spark, f"{state}/wishes", WISH_SCHEMA).where((F.col("batch_id") == batch_id) & F.col("open"))
+
+
+def run_favourites_stream(spark: SparkSession, source: str, state: str, files_per_batch: int | None = None) -> int:
     """Process every arrived log file; resumable. Returns the user-days still in state.
 
-    Each batch writes the lists of the days that it changed; rows that came too late
-    are kept below ``<state>/too_late``.
+    Each batch writes the lists of the days that were not final before it; rows that
+    came too late are kept below ``<state>/too_late``.
     """
-    changes, lists = f"{state}/favourite_changes", f"{state}/favourites"
+    arrivals, table = f"{state}/wish_arrivals", f"{state}/wishes"
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.groupBy("day", "product_id").agg(F.count("*").alias("delta")), changes, batch_id)
-        known = read_batches(spark, changes, CHANGE_SCHEMA, before=batch_id + 1)
-        touched = known.where(F.col("batch_id") == batch_id).select("day").distinct()
-        counts = summed_deltas(known.join(touched, "day", "left_semi"), ["day", "product_id"], name="users")
-        write_batch(_top_lists(counts), lists, batch_id)
-
-    query = run_until_caught_up(lambda: (
-        first_wishes(log_stream(spark, source, files_per_batch)).writeStream.outputMode("append")
-        .option("checkpointLocation", f"{state}/checkpoints/favourites").foreachBatch(record)))
+        write_batch(batch.where(~_in_time()), f"{state}/too_late", batch_id)
+        write_batch(batch.where(_in_time()).groupBy(F.to_date("event_time").alias("day"), "user_id", "product_id")
+                    .agg(F.max("received_at").alias("received_at")), arrivals, batch_id)
+        arrived = read_batches(spark, arrivals, ARRIVAL_SCHEMA).where(F.col("batch_id") == batch_id)
+        newest = arrived.agg(F.max("received_at")).first()[0]
+        write_batch(wishes(_open_wishes(spark, state, batch_id - 1), arrived, newest), table, batch_id)
+        counts = (read_batches(spark, table, WISH_SCHEMA).where(F.col("batch_id") == batch_id)
+                  .groupBy("day", "product_id").agg(F.count("*").alias("users")))
+        write_batch(_top_lists(counts), f"{state}/favourites", batch_id)
+
     run_until_caught_up(lambda: (
-        _wanted(log_stream(spark, source, files_per_batch)).where(~_in_time()).writeStream.format("parquet")
-        .option("checkpointLocation", f"{state}/checkpoints/too-late").option("path", f"{state}/too_late")))
-    held = [o["numRowsTotal"] for progress in query.recentProgress for o in progress["stateOperators"]]
-    return held[-1] if held else 0
+        _wanted(log_stream(spark, source, files_per_batch)).writeStream
+        .option("checkpointLocation", f"{state}/checkpoints/wishes").foreachBatch(record)))
+    last = read_batches(spark, table, WISH_SCHEMA).agg(F.max("batch_id")).first()[0]
+    return 0 if last is None else _open_wishes(spark, state, last).select("day", "user_id").distinct().count()
 
 
 def current_favourites(spark: SparkSession, state: str) -> DataFrame:

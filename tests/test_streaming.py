@@ -140,7 +140,8 @@ def test_days_close_three_days_after_their_end(spark, tmp_path):
     assert sorted(map(tuple, late)) == [("u3", "A"), ("u5", "A")]
 
 
-@pytest.mark.parametrize("run", [run_pair_stream, run_recovery_stream, run_expiring_recovery_stream])
+@pytest.mark.parametrize("run", [run_pair_stream, run_recovery_stream, run_expiring_recovery_stream,
+                                 run_favourites_stream])
 def test_all_arrived_files_make_one_batch(spark, tmp_path, run):
     source, state = tmp_path / "in", tmp_path / "state"
     _frame(spark, [row for batch in ROUNDS for row in batch], T0).repartition(9).write.parquet(str(source))
