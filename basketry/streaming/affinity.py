@@ -1,8 +1,7 @@
 """Incremental affinity scores and profile upserts.
 
-Scores are a streaming aggregation: Spark keeps each (user, product) total
-in its state store and, in update mode, hands every micro-batch the totals
-that changed. Those rows go to the scores table.
+Each micro-batch writes the weights it adds to every (user, product); a score is
+their sum, so no batch depends on earlier ones.
 
 Profiles use one property of the scores: weights are positive, so totals
 only grow. A product outside a user's top five whose total did not change
@@ -28,39 +27,41 @@ from basketry.streaming.common import (
     latest_by_key,
     log_stream,
     read_batches,
+    rows_so_far,
     run_until_caught_up,
+    summed_deltas,
     write_batch,
 )
 
-SCORE_SCHEMA = "user_id string, product_id string, score bigint"
+DELTA_SCHEMA = "user_id string, product_id string, delta bigint"
 
 
-def score_updates(log: DataFrame) -> DataFrame:
-    """Streaming totals per (user, product) over valid events."""
-    valid = valid_events(weight_events(log))
-    return (valid.groupBy("user_id", "product_id")
-            .agg(F.sum("weight").cast("bigint").alias("score")))
+def _weights(log: DataFrame) -> DataFrame:
+    return valid_events(weight_events(log)).select("user_id", "product_id", "weight")
+
+
+def added_scores(weights: DataFrame) -> DataFrame:
+    """What one micro-batch of valid events adds to each (user, product)."""
+    return weights.groupBy("user_id", "product_id").agg(F.sum("weight").cast("bigint").alias("delta"))
 
 
 def run_score_stream(spark: SparkSession, source: str, state: str,
-                     files_per_batch: int = 1) -> None:
+                     files_per_batch: int | None = None) -> None:
     """Process every log file that has arrived in ``source``; resumable."""
-    table = f"{state}/scores"
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
+    def record(batch: DataFrame, batch_id: int) -> None:
+        write_batch(added_scores(batch), f"{state}/score_changes", batch_id)
 
     run_until_caught_up(lambda: (
-        score_updates(log_stream(spark, source, files_per_batch))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{state}/checkpoints/scores")
-        .foreachBatch(upsert)))
+        _weights(log_stream(spark, source, files_per_batch)).writeStream
+        .option("checkpointLocation", f"{state}/checkpoints/score-changes")
+        .foreachBatch(record)))
 
 
 def current_scores(spark: SparkSession, state: str) -> DataFrame:
-    """The scores table: the latest total of every (user, product)."""
-    return latest_by_key(read_batches(spark, f"{state}/scores", SCORE_SCHEMA),
-                         ["user_id", "product_id"])
+    """The scores table: the total of every (user, product)."""
+    return summed_deltas(read_batches(spark, f"{state}/score_changes", DELTA_SCHEMA),
+                         ["user_id", "product_id"], name="score")
 
 
 PROFILE_TABLE_SCHEMA = f"user_id string, top_products {PRODUCT_LIST_TYPE.simpleString()}"
@@ -72,35 +73,36 @@ def current_profiles(spark: SparkSession, state: str, before: int | None = None)
                          ["user_id"])
 
 
-def _merge_profiles(spark: SparkSession, changed: DataFrame, state: str, batch_id: int,
-                    k: int) -> DataFrame:
-    """Profiles of users whose top list changed with this batch's new totals."""
-    users = changed.select("user_id").distinct()
-    stored = current_profiles(spark, state, before=batch_id).join(users, "user_id", "left_semi")
-    stored_entries = stored.select("user_id", F.posexplode("top_products").alias("pos", "e")).select(
-        "user_id", F.col("e.product_id").alias("product_id"), F.col("e.score").alias("score"))
-    kept = stored_entries.join(changed.select("user_id", "product_id"),
-                               ["user_id", "product_id"], "left_anti")
-    fresh = user_profiles(top_products_per_user(kept.unionByName(changed), k))
+def _changed_scores(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
+    """The totals that batch ``batch_id`` changed."""
+    return (rows_so_far(spark, table, DELTA_SCHEMA, batch_id, "user_id").groupBy("user_id", "product_id")
+            .agg(F.sum("delta").cast("bigint").alias("score"), F.max("batch_id").alias("newest"))
+            .where(F.col("newest") == batch_id).drop("newest"))
+
+
+def _merge_profiles(changed: DataFrame, stored: DataFrame, k: int) -> DataFrame:
+    """Profiles of users whose top list changed with a batch's new totals."""
+    entries = stored.select("user_id", F.inline("top_products"))
+    # Totals only grow: of a product's stored and new one, the larger is the new one.
+    scores = entries.unionByName(changed).groupBy("user_id", "product_id").agg(F.max("score").alias("score"))
+    fresh = user_profiles(top_products_per_user(scores, k))
     differs = fresh.join(stored.withColumnRenamed("top_products", "old"), "user_id", "left") \
-        .where(F.col("old").isNull() | (F.to_json("old") != F.to_json("top_products")))
+        .where(F.col("old").isNull() | (F.col("old") != F.col("top_products")))
     return differs.select("user_id", "top_products")
 
 
 def run_profile_stream(spark: SparkSession, source: str, state: str, k: int = TOP_K,
-                       files_per_batch: int = 1) -> None:
+                       files_per_batch: int | None = None) -> None:
     """Keep the stored profile table current, upserting users whose top list changed."""
+    scores = f"{state}/profile_score_changes"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(_merge_profiles(spark, batch, state, batch_id, k),
-                        f"{state}/profiles", batch_id)
-        finally:
-            batch.unpersist()
+        write_batch(added_scores(batch), scores, batch_id)
+        users = read_batches(spark, scores, DELTA_SCHEMA).where(F.col("batch_id") == batch_id).select("user_id").distinct()
+        stored = current_profiles(spark, state, before=batch_id).join(users, "user_id", "left_semi")
+        write_batch(_merge_profiles(_changed_scores(spark, scores, batch_id), stored, k), f"{state}/profiles", batch_id)
 
     run_until_caught_up(lambda: (
-        score_updates(log_stream(spark, source, files_per_batch))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{state}/checkpoints/profiles")
+        _weights(log_stream(spark, source, files_per_batch)).writeStream
+        .option("checkpointLocation", f"{state}/checkpoints/profile-score-changes")
         .foreachBatch(upsert)))
