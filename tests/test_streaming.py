@@ -141,7 +141,7 @@ def test_days_close_three_days_after_their_end(spark, tmp_path):
 
 
 @pytest.mark.parametrize("run", [run_pair_stream, run_recovery_stream, run_expiring_recovery_stream,
-                                 run_favourites_stream, run_score_stream])
+                                 run_favourites_stream, run_score_stream, run_profile_stream])
 def test_all_arrived_files_make_one_batch(spark, tmp_path, run):
     source, state = tmp_path / "in", tmp_path / "state"
     _frame(spark, [row for batch in ROUNDS for row in batch], T0).repartition(9).write.parquet(str(source))
