@@ -9,7 +9,7 @@ from datetime import datetime, timedelta, timezone
 import numpy as np
 
 from basketry.operators.sequences import dated_purchases, frequent_sequences
-from basketry.operators.walks import walk_recommendations, walk_scores
+from basketry.operators.walks import LINK_BLOCK, walk_recommendations, walk_scores, walk_steps
 
 
 def test_walks_match_a_dense_matrix(spark):
@@ -52,6 +52,17 @@ def test_walks_match_a_dense_matrix(spark):
                                 walk_scores(pairs.limit(0))).count() == 0
 
 
+def test_links_of_a_popular_product_are_followed_by_several_tasks(spark):
+    # Made-up pair counts: product 0 was bought once with each of the others.
+    pairs = spark.range(1, 2501).selectExpr("0L AS product_1", "id AS product_2", "1L AS count")
+    steps, _ = walk_steps(pairs, 0.5)
+    held = [r["count"] for r in steps.where("start = 0").groupBy("block").count().collect()]
+    assert sum(held) == 2500 and len(held) == 3 and max(held) < 1.2 * LINK_BLOCK
+    to_popular = {r.start: r.chance for r in walk_scores(pairs, error=0.01).where("product_id = 0").collect()}
+    assert len(to_popular) == 2501
+    assert all(0 <= (1 / 3 if start else 2 / 3) - chance < 0.01 for start, chance in to_popular.items())
+
+
 def followed(purchases, longest):
     """All sequences that one user's ``(time, product)`` purchases follow."""
     found, grown = set(), {((), None)}
