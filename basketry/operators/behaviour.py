@@ -15,12 +15,17 @@ def cleaned_events(raw: DataFrame) -> DataFrame:
     become upper case and event types lower case. Rows that are equal
     afterwards are client retries of one event. ``reason`` names the column that
     makes a row unusable: an ``event_type`` without a weight, or no ``product_id``.
+
+    Few rows repeat, so they are dealt out before equal ones are looked for: grouping
+    within the tasks that read the log would hold nearly all rows for nothing. Rows of
+    one visit travel together, as they have much in common and so take less space.
     """
     core = {name: blank_as_null(F.trim(name)) for name in
             ("session_id", "user_id", "product_id", "event_type")}
     repaired = raw.withColumns(core | {
         "user_id": F.upper(core["user_id"]), "product_id": F.upper(core["product_id"]),
-        "event_type": F.lower(core["event_type"])}).distinct()
+        "event_type": F.lower(core["event_type"])})
+    repaired = repaired.repartition("session_id", "user_id").distinct()
     known = F.coalesce(F.col("event_type").isin(*EVENT_WEIGHTS), F.lit(False))
     return repaired.withColumn("reason", F.when(~known, "event_type").when(
         F.col("product_id").isNull(), "product_id"))

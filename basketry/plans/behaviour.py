@@ -84,9 +84,10 @@ def run_log_cleaning(raw: DataFrame, out: str) -> DataFrame:
     ``out/report`` one JSON object. Returns the clean log read back.
     """
     events = behaviour.cleaned_events(raw)
-    state = F.when(F.col("reason").isNull(), "clean").otherwise("set_aside")
-    events.withColumn("state", state).write.partitionBy("state").parquet(f"{out}/events")
-    written = raw.sparkSession.read.schema(events.withColumn("state", state).schema).parquet(f"{out}/events")
+    # Each folder reads the log on its own and keeps its rows only; one write of both would sort all rows by state.
+    events.where(F.col("reason").isNull()).write.parquet(f"{out}/events/state=clean")
+    events.where(F.col("reason").isNotNull()).write.parquet(f"{out}/events/state=set_aside")
+    written = raw.sparkSession.read.schema(events.withColumn("state", F.lit("")).schema).parquet(f"{out}/events")
     counts = one_row(raw.agg(F.count(F.lit(1)).alias("rows_read")), written.agg(
         F.count_if(F.col("state") == "set_aside").alias("set_aside"),
         F.count_if(F.col("state") == "clean").alias("kept")))

@@ -8,6 +8,7 @@ import pytest
 
 from basketry.plans import affinity, baskets, lookups, recovery
 from basketry.operators.affinity import affinity_summary
+from basketry.operators.behaviour import cleaned_events
 from basketry.plans.common import shop_log
 from table_checks import data_root
 
@@ -56,3 +57,14 @@ def test_pairs_ship_whole_baskets(spark, folder):
     plan = _plan(baskets.product_pairs(spark, folder))
     shipped = plan[plan.index("REPARTITION_BY_COL"):]
     assert "slice(" not in shipped and "slice(" in plan
+
+
+def test_events_are_dealt_out_before_repeats_are_grouped(spark):
+    # Made-up events: the first two are equal once their ids are repaired, the last has no product.
+    log = spark.createDataFrame([("s1", "u1", "a ", "View"), ("s1", "U1", "A", "view"), (None, "u1", None, "view")],
+                                "session_id string, user_id string, product_id string, event_type string")
+    events = cleaned_events(log)
+    plan = _plan(events)
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
+    assert sorted(map(tuple, events.collect()), key=str) == [
+        ("s1", "U1", "A", "view", None), (None, "U1", None, "view", "product_id")]
