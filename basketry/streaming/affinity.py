@@ -12,12 +12,12 @@ the batch's changed totals, and only users whose list changed are upserted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.affinity import (
     TOP_K,
-    top_products_per_user,
+    rank_products,
     user_profiles,
     valid_events,
     weight_events,
@@ -27,7 +27,6 @@ from basketry.streaming.common import (
     latest_by_key,
     log_stream,
     read_batches,
-    rows_so_far,
     run_until_caught_up,
     summed_deltas,
     write_batch,
@@ -75,7 +74,7 @@ def current_profiles(spark: SparkSession, state: str, before: int | None = None)
 
 def _changed_scores(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
     """The totals that batch ``batch_id`` changed."""
-    return (rows_so_far(spark, table, DELTA_SCHEMA, batch_id, "user_id").groupBy("user_id", "product_id")
+    return (read_batches(spark, table, DELTA_SCHEMA, before=batch_id + 1).groupBy("user_id", "product_id")
             .agg(F.sum("delta").cast("bigint").alias("score"), F.max("batch_id").alias("newest"))
             .where(F.col("newest") == batch_id).drop("newest"))
 
@@ -84,11 +83,12 @@ def _merge_profiles(changed: DataFrame, stored: DataFrame, k: int) -> DataFrame:
     """Profiles of users whose top list changed with a batch's new totals."""
     entries = stored.select("user_id", F.inline("top_products"))
     # Totals only grow: of a product's stored and new one, the larger is the new one.
-    scores = entries.unionByName(changed).groupBy("user_id", "product_id").agg(F.max("score").alias("score"))
-    fresh = user_profiles(top_products_per_user(scores, k))
-    differs = fresh.join(stored.withColumnRenamed("top_products", "old"), "user_id", "left") \
-        .where(F.col("old").isNull() | (F.col("old") != F.col("top_products")))
-    return differs.select("user_id", "top_products")
+    scores = (entries.withColumn("new", F.lit(False)).unionByName(changed.withColumn("new", F.lit(True)))
+              .groupBy("user_id", "product_id").agg(F.max("score").alias("score"), F.max("new").alias("new")))
+    # For the same reason a list differs from the stored one exactly if it holds a new total.
+    top = rank_products(scores).where(F.col("rank") <= k)
+    differing = top.withColumn("differs", F.max("new").over(Window.partitionBy("user_id"))).where("differs")
+    return user_profiles(differing)
 
 
 def run_profile_stream(spark: SparkSession, source: str, state: str, k: int = TOP_K,
@@ -98,8 +98,7 @@ def run_profile_stream(spark: SparkSession, source: str, state: str, k: int = TO
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(added_scores(batch), scores, batch_id)
-        users = read_batches(spark, scores, DELTA_SCHEMA).where(F.col("batch_id") == batch_id).select("user_id").distinct()
-        stored = current_profiles(spark, state, before=batch_id).join(users, "user_id", "left_semi")
+        stored = current_profiles(spark, state, before=batch_id)
         write_batch(_merge_profiles(_changed_scores(spark, scores, batch_id), stored, k), f"{state}/profiles", batch_id)
 
     run_until_caught_up(lambda: (

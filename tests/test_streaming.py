@@ -24,7 +24,8 @@ from basketry.streaming import (
     run_recovery_stream,
     run_score_stream,
 )
-from basketry.streaming.common import LOG_SCHEMA
+from basketry.streaming.affinity import DELTA_SCHEMA, _changed_scores
+from basketry.streaming.common import LOG_SCHEMA, write_batch
 
 T0 = datetime(2026, 10, 1)
 
@@ -88,6 +89,16 @@ def test_stream_in_rounds_equals_batch(spark, tmp_path, whole_log, kind):
     assert _sorted(got.select(*want.columns)) == _sorted(want)
 
 
+def test_changed_totals_take_one_pass_over_the_batches(spark, tmp_path):
+    # Made-up score changes; those of the last batch were not there yet when batch 1 was first written.
+    for batch, rows in enumerate([[("u1", "A", 3), ("u1", "B", 1), ("u2", "A", 5)], [("u1", "A", 1), ("u3", "C", 1)],
+                                  [("u1", "A", 9)]]):
+        write_batch(spark.createDataFrame(rows, DELTA_SCHEMA), str(tmp_path), batch)
+    changed = _changed_scores(spark, str(tmp_path), 1)
+    assert _sorted(changed) == [("u1", "A", 4), ("u3", "C", 1)]
+    assert "Join" not in changed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sessions_are_forgotten_after_four_days(spark, tmp_path):
     source, state = str(tmp_path / "in"), str(tmp_path / "state")
     # Made-up arrivals, in hours. s1 buys in time, s2 exactly 96 hours after its cart, s3 an hour too
