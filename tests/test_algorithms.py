@@ -110,6 +110,14 @@ def test_recommendations_skip_engaged_products(recommendations):
     assert [r["product_id"] for r in got if r["user_id"] == "u9"] == ["cd5"]
 
 
+def test_candidates_are_dealt_by_user_once(recommendations):
+    _, recs = recommendations
+    got = [(r.user_id, r.product_id) for r in recs.collect()]
+    assert len(set(got)) == len(got)
+    # Candidates are many: engaged products leave while they are ranked, not by a join of their own.
+    assert "LeftAnti" not in recs._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_recommendations_recover_held_out_products(spark):
     # Made-up scores: two groups of 20 users, each liking its own 8 products.
     # One liked product per user is held out; the model should bring it back.
